@@ -102,6 +102,16 @@ def user_updates(p: DataFrame, prior: DataFrame | None = None) -> DataFrame:
                       F.col("revenue").cast(MONEY))
 
 
+def merge_totals(prior: DataFrame | None, p: DataFrame) -> DataFrame:
+    """Per-user totals after adding purchases ``p`` to ``prior``."""
+    batch = user_totals(p)
+    if prior is None:
+        return batch
+    return (prior.select("user_id", "num_purchases", "revenue").unionByName(batch)
+            .groupBy("user_id").agg(F.sum("num_purchases").cast("bigint").alias("num_purchases"),
+                                    F.sum("revenue").cast(MONEY).alias("revenue")))
+
+
 def user_totals(p: DataFrame) -> DataFrame:
     return p.groupBy("user_id").agg(F.count(F.lit(1)).alias("num_purchases"),
                                     F.sum("price").cast(MONEY).alias("revenue"))
@@ -122,30 +132,46 @@ def numbered_windows(windows: DataFrame) -> DataFrame:
             .select("window_start", (F.col("_i") + F.col("_off")).cast("bigint").alias("window_no")))
 
 
-def user_history(rows: DataFrame, updates: DataFrame) -> DataFrame:
+def user_history(rows: DataFrame, updates: DataFrame, prior: DataFrame | None = None) -> DataFrame:
     """After each window holding any delivery, every user seen so far with
     totals up to that window (idle users included).
 
     Each update row of a user covers the windows from its own up to the
     user's next update; the covered window numbers are generated by
     ``sequence`` and mapped back to timestamps, so the output is produced
-    directly, without pairing users with windows."""
+    directly, without pairing users with windows.  ``prior`` holds totals
+    from before these rows; those users count from the first window on."""
     numbered = numbered_windows(rows).checkpoint()
     last_no = numbered.agg(F.max("window_no")).first()[0]
+    if last_no is None:
+        return updates.select("window_start", "user_id", "num_purchases", "revenue").limit(0)
+    changes = updates.join(numbered, "window_start").select(
+        "user_id", "window_no", "num_purchases", "revenue")
+    if prior is not None:
+        changes = changes.unionByName(prior.select(
+            "user_id", F.lit(-1).cast("bigint").alias("window_no"),
+            F.col("num_purchases").cast("bigint"), F.col("revenue").cast(MONEY)))
     nxt = Window.partitionBy("user_id").orderBy("window_no")
-    spans = (updates.join(numbered, "window_start")
+    spans = (changes
+             .withColumn("_from", F.greatest("window_no", F.lit(0).cast("bigint")))
              .withColumn("_until", F.coalesce(F.lead("window_no").over(nxt) - 1,
-                                              F.lit(last_no).cast("bigint"))))
+                                              F.lit(last_no).cast("bigint")))
+             .where(F.col("_until") >= F.col("_from")))
     covered = spans.select("user_id", "num_purchases", "revenue",
-                           F.explode(F.sequence("window_no", "_until")).alias("window_no"))
+                           F.explode(F.sequence("_from", "_until")).alias("window_no"))
     return (covered.join(numbered, "window_no")
             .select("window_start", "user_id", "num_purchases", "revenue"))
 
 
-def cumulative_users(p: DataFrame) -> DataFrame:
+def cumulative_users(p: DataFrame, seen: DataFrame | None = None) -> DataFrame:
     """Per window with purchases: users whose first purchase falls in it, and
-    distinct users seen up to it (a running sum, day prefix + in-day)."""
+    distinct users seen up to it (a running sum, day prefix + in-day).
+    ``seen`` lists users met before these rows."""
     first = p.groupBy("user_id").agg(F.min("window_start").alias("window_start"))
+    base = 0
+    if seen is not None:
+        first = first.join(seen.select("user_id"), "user_id", "left_anti")
+        base = seen.count()
     new = first.groupBy("window_start").agg(F.count(F.lit(1)).alias("new_users"))
     windows = p.select("window_start").distinct()
     per_window = (windows.join(new, "window_start", "left")
@@ -159,7 +185,8 @@ def cumulative_users(p: DataFrame) -> DataFrame:
         Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
     return (in_day.join(offsets, "_day")
             .select("window_start", F.col("new_users").cast("bigint"),
-                    (F.col("_run") + F.col("_off")).cast("bigint").alias("users_so_far")))
+                    (F.col("_run") + F.col("_off") + F.lit(base)).cast("bigint")
+                    .alias("users_so_far")))
 
 
 def hourly_approx_users(p: DataFrame, lg_k: int = 16) -> DataFrame:
