@@ -47,3 +47,17 @@ def test_streamed_history_fingerprint(spark):
 
     expected = spark_rows(fingerprint(win_jobs.user_history(spark, path)))
     assert_same(fingerprint(streams.purchase_stream_user_history(spark, path)), expected)
+
+
+@pytest.mark.parametrize("streamed,whole", [
+    (streams.purchase_stream_user_updates, win_jobs.user_updates),
+    (streams.purchase_stream_batch_report, win_jobs.window_reports),
+    (streams.online_regression_restart, reg_jobs.online_regression_final_weights),
+], ids=["updates", "report", "online_restart"])
+def test_many_small_batches(spark, monkeypatch, streamed, whole):
+    """Micro-batches of a few hundred rows cut windows at arbitrary points;
+    held windows and state versions must still give the table's result."""
+    monkeypatch.setattr(streams, "ROWS_PER_BATCH", 40 if streamed is streams.online_regression_restart else 1500)
+    path = data_dir("sf0.01")
+    expected = whole(spark, path)
+    assert_same(streamed(spark, path).select(*expected.columns), spark_rows(expected), digits=9)

@@ -1,11 +1,12 @@
 """Streaming jobs run over a captured feed table.
 
-Each job stages the table as a file stream in arrival order (one file per
-UTC day), runs the streaming query until every staged file is processed,
-flushes the window still held at the end of input, and returns the
-results read back from the job's output folder.  The ``*_restart`` jobs
-stage the days up to the one holding the median arrival, run, stage the
-rest and run again on the same checkpoint and stored state.
+Each job stages the table as a file stream in arrival order (files of at
+most ``ROWS_PER_BATCH`` rows, at least two), runs the streaming query until
+every staged file is processed, flushes the window still held at the end of
+input, and returns the results read back from the job's output folder.
+The ``*_restart`` jobs stage the rows up to the window after the one holding
+the median arrival, run (committing the median's window), stage the rest and
+run again on the same checkpoint and stored state.
 
 Folders are new per run, under the session's checkpoint root.
 """
@@ -15,49 +16,67 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillpoint.functions.timing import window_start
 from tillpoint.session import scratch_path
-from tillpoint.sources.replay import replay_stream, slice_bounds, stage_replay
+from tillpoint.sources.replay import replay_stream, stage_replay
 from tillpoint.sources.tables import point_feed, purchase_feed
 from tillpoint.streaming import purchase_jobs as pj
 from tillpoint.streaming import regression_jobs as rj
 from tillpoint.streaming.batches import BatchStore, run_available
 
 
+ROWS_PER_BATCH = 2_000_000
+
+
 class FeedRun:
     """Folders of one streaming run: staged source, checkpoint and outputs."""
 
-    def __init__(self, spark: SparkSession, feed: DataFrame, name: str):
+    def __init__(self, spark: SparkSession, feed: DataFrame, name: str,
+                 rows_per_batch: int | None = None):
         self.spark = spark
         self.feed = feed
         root = scratch_path(spark, name)
         self.source = f"{root}/source"
         self.checkpoint = f"{root}/checkpoint"
         self.store = BatchStore(f"{root}/out")
-        self.slices = slice_bounds(feed)
+        self.rows_per_batch = rows_per_batch or ROWS_PER_BATCH
 
-    def split_at_median(self) -> int:
-        """Number of leading slices up to the one holding the median arrival."""
-        median = self.feed.agg(F.percentile_approx(F.unix_micros("received_at"), 0.5, 100000)).first()[0]
+    def _files(self, rows: DataFrame) -> int:
+        return max(2, -(-rows.count() // self.rows_per_batch))
+
+    def restart_cut(self, rows_of_interest: DataFrame):
+        """The start of the first window after the one holding the median
+        ``received_at`` of ``rows_of_interest`` (None if there is none)."""
+        median = rows_of_interest.agg(
+            F.percentile_approx(F.unix_micros("received_at"), 0.5, 100000)).first()[0]
         if median is None:
-            return len(self.slices)
-        cut = median // 1_000_000
-        return sum(1 for s in self.slices if s <= cut)
+            return None
+        median_window = (median - median % 10_000_000) // 1_000_000
+        later = (self.feed.select(window_start("received_at").alias("w"))
+                 .where(F.col("w") > F.timestamp_seconds(F.lit(median_window))))
+        return later.agg(F.min("w")).first()[0]
 
     def stream(self):
         return replay_stream(self.spark, self.source, self.feed.schema)
 
-    def run(self, build, slices=None):
-        """Stage ``slices`` (default all), then run ``build(stream)`` -> (writer, sink)."""
-        stage_replay(self.feed, self.source, self.slices if slices is None else slices)
+    def run(self, build, rows: DataFrame | None = None):
+        """Stage ``rows`` (default the whole feed), then run ``build(stream)``
+        -> (writer, sink) over every file available."""
+        rows = self.feed if rows is None else rows
+        stage_replay(rows, self.source, self._files(rows))
         writer, sink = build(self.stream())
         run_available(writer, self.checkpoint)
         return sink
 
-    def run_in_two(self, build):
-        """Run to the median day, stop, stage the rest and resume."""
-        cut = self.split_at_median()
-        self.run(build, self.slices[:cut])
-        return self.run(build, self.slices[cut:])
+    def run_in_two(self, build, rows_of_interest: DataFrame | None = None):
+        """Run until the median's window is committed, stop, stage the rest
+        and resume on the same checkpoint."""
+        cut = self.restart_cut(self.feed if rows_of_interest is None else rows_of_interest)
+        if cut is None:
+            return self.run(build)
+        upto = window_start("received_at") <= F.lit(cut)
+        self.run(build, self.feed.where(upto))
+        return self.run(build, self.feed.where(~upto))
 
     def output(self, name: str) -> DataFrame:
         return self.store.read_all(self.spark, name).drop("batch_id")
@@ -141,7 +160,12 @@ def _online(spark, data_dir, name, restart=False) -> FeedRun:
     def build(stream):
         return rj.online_training_query(stream, run.store)
 
-    sink = run.run_in_two(build) if restart else run.run(build)
+    if restart:
+        from tillpoint.operators.regression import points
+
+        sink = run.run_in_two(build, points(run.feed))
+    else:
+        sink = run.run(build)
     sink.flush(spark)
     return run
 

@@ -22,10 +22,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _fs_exists(spark: SparkSession, path: str) -> bool:
+def _batch_ids(spark: SparkSession, path: str) -> list[int]:
+    """Batch ids of the ``batch_id=<n>`` partition folders under ``path``
+    (a listing, no job)."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    ids = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch_id="):
+            ids.append(int(name.split("=", 1)[1]))
+    return ids
 
 
 class BatchStore:
@@ -43,20 +53,15 @@ class BatchStore:
          .partitionBy("batch_id").parquet(self.path(name)))
 
     def latest_id(self, spark: SparkSession, name: str, before: int | None = None) -> int | None:
-        if not _fs_exists(spark, self.path(name)):
-            return None
-        ids = spark.read.parquet(self.path(name)).select("batch_id")
-        if before is not None:
-            ids = ids.where(F.col("batch_id") < before)
-        return ids.agg(F.max("batch_id")).first()[0]
+        ids = [i for i in _batch_ids(spark, self.path(name)) if before is None or i < before]
+        return max(ids) if ids else None
 
     def read_version(self, spark: SparkSession, name: str, before: int | None = None):
         """Rows of the newest version below ``before`` (or None)."""
         newest = self.latest_id(spark, name, before)
         if newest is None:
             return None
-        return (spark.read.parquet(self.path(name)).where(F.col("batch_id") == newest)
-                .drop("batch_id"))
+        return spark.read.parquet(f"{self.path(name)}/batch_id={newest}")
 
     def read_all(self, spark: SparkSession, name: str) -> DataFrame:
         return spark.read.parquet(self.path(name))
