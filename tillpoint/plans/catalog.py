@@ -71,3 +71,8 @@ def item_genre_clustering(spark: SparkSession, data_dir: str, k: int = 8, seed:
                       lambda a, b: (a - b) * (a - b))
     return scored.select("item_id", F.col("cluster").cast("int").alias("cluster"),
                          F.aggregate(diff, F.lit(0.0), lambda acc, x: acc + x).alias("distance"))
+
+
+def genre_lookup_malformed(spark, data_dir):
+    """Non-empty genre lines without an id."""
+    return lookups.malformed_lookup_lines(genre_lines(spark, data_dir))
