@@ -32,9 +32,13 @@ TOO_FEW_FIELDS = "too_few_fields"
 BAD_PRICE = "bad_price"
 
 
-def deliveries(feed: DataFrame, key: str = "msg_id") -> DataFrame:
-    """One row per distinct ``key``; redelivered copies are identical rows."""
-    return feed.dropDuplicates([key])
+def deliveries(feed: DataFrame, key: str = "msg_id", line_col: str = "line") -> DataFrame:
+    """One row per distinct ``key``.  Redelivered copies are identical rows,
+    so the key and the line together identify a delivery: keying the dedup on
+    both keeps it a hash aggregation with no string buffers, and any other
+    column a report needs rides along as a fixed-width ``first`` (or is
+    pruned away)."""
+    return feed.dropDuplicates([key, line_col])
 
 
 def parse_purchase_lines(feed: DataFrame, line_col: str = "line") -> DataFrame:

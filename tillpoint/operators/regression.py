@@ -55,7 +55,7 @@ def parse_point_lines(feed: DataFrame, dim: int = FEATURES, line_col: str = "lin
 
 
 def classified_points(feed: DataFrame, dim: int = FEATURES) -> DataFrame:
-    return parse_point_lines(feed.dropDuplicates(["msg_id"]), dim)
+    return parse_point_lines(feed.dropDuplicates(["msg_id", "line"]), dim)
 
 
 def points(feed: DataFrame, dim: int = FEATURES) -> DataFrame:
