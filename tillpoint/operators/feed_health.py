@@ -22,7 +22,7 @@ def sender_daily_counts(feed: DataFrame) -> DataFrame:
     """Valid and malformed deliveries and valid revenue per till and UTC
     arrival day."""
     valid = F.col("reason").isNull()
-    return (classified(feed)
+    return (classified(feed, also=("sender",))
             .groupBy("sender", F.to_date("received_at").alias("day"))
             .agg(F.count(F.when(valid, 1)).alias("purchases"),
                  F.count(F.when(~valid, 1)).alias("malformed"),
@@ -34,7 +34,7 @@ def malformed_line_summary(feed: DataFrame) -> DataFrame:
     """Malformed deliveries per till and reason, with their share of all the
     till's deliveries.  One aggregation over (sender, reason); the till total
     is a sum over that till's few aggregated rows."""
-    per_reason = (classified(feed).groupBy("sender", "reason")
+    per_reason = (classified(feed, also=("sender",)).groupBy("sender", "reason")
                   .agg(F.count(F.lit(1)).alias("lines")))
     till_total = F.sum("lines").over(Window.partitionBy("sender"))
     return (per_reason.withColumn("share", F.col("lines") / till_total)

@@ -32,13 +32,14 @@ TOO_FEW_FIELDS = "too_few_fields"
 BAD_PRICE = "bad_price"
 
 
-def deliveries(feed: DataFrame, key: str = "msg_id", line_col: str = "line") -> DataFrame:
+def deliveries(feed: DataFrame, key: str = "msg_id", line_col: str = "line",
+               also: tuple[str, ...] = ()) -> DataFrame:
     """One row per distinct ``key``.  Redelivered copies are identical rows,
     so the key and the line together identify a delivery: keying the dedup on
     both keeps it a hash aggregation with no string buffers, and any other
     column a report needs rides along as a fixed-width ``first`` (or is
-    pruned away)."""
-    return feed.dropDuplicates([key, line_col])
+    pruned away).  String columns a report needs go in ``also``, as keys."""
+    return feed.dropDuplicates([key, line_col, *also])
 
 
 def parse_purchase_lines(feed: DataFrame, line_col: str = "line") -> DataFrame:
@@ -55,24 +56,25 @@ def parse_purchase_lines(feed: DataFrame, line_col: str = "line") -> DataFrame:
             .drop("_fields"))
 
 
-def classified(feed: DataFrame) -> DataFrame:
+def classified(feed: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """Deliveries with the parsed fields and their ``reason``."""
-    return parse_purchase_lines(deliveries(feed))
+    return parse_purchase_lines(deliveries(feed, also=also))
 
 
-def purchases(feed: DataFrame) -> DataFrame:
+def purchases(feed: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """The typed purchases table: one row per valid delivery.
 
     Columns: msg_id, received_at, sender, sent_at, user_id, product, price.
-    """
+    Reports that use a string column such as ``sender`` name it in ``also``
+    so the dedup stays hash-based."""
     keep = [c for c in ("msg_id", "received_at", "sender", "sent_at") if c in feed.columns]
-    return (classified(feed).where(F.col("reason").isNull())
+    return (classified(feed, also=also).where(F.col("reason").isNull())
             .select(*keep, "user_id", "product", "price"))
 
 
 def quarantine(feed: DataFrame) -> DataFrame:
     """Malformed deliveries with the exact line and the reason."""
-    return (classified(feed).where(F.col("reason").isNotNull())
+    return (classified(feed, also=("sender",)).where(F.col("reason").isNotNull())
             .select("msg_id", "received_at", "sender", "line", "reason"))
 
 

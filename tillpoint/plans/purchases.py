@@ -8,13 +8,13 @@ from tillpoint.operators import feed_health, purchases as ops, sketches
 from tillpoint.sources.tables import purchase_feed
 
 
-def _purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.purchases(purchase_feed(spark, data_dir))
+def _purchases(spark: SparkSession, data_dir: str, also: tuple[str, ...] = ()) -> DataFrame:
+    return ops.purchases(purchase_feed(spark, data_dir), also)
 
 
 def purchase_feed_ingest(spark, data_dir):
     """Typed purchases, one row per valid delivery."""
-    return _purchases(spark, data_dir)
+    return _purchases(spark, data_dir, ("sender",))
 
 
 def purchase_quarantine(spark, data_dir):
@@ -87,7 +87,7 @@ def hourly_purchase_report(spark, data_dir):
 
 
 def late_arrivals(spark, data_dir):
-    return ops.late_arrivals(_purchases(spark, data_dir))
+    return ops.late_arrivals(_purchases(spark, data_dir, ("sender",)))
 
 
 def event_time_daily_report(spark, data_dir):
@@ -115,7 +115,7 @@ def malformed_line_summary(spark, data_dir):
 
 
 def arrival_lag_quantiles(spark, data_dir):
-    return feed_health.arrival_lag_quantiles(_purchases(spark, data_dir))
+    return feed_health.arrival_lag_quantiles(_purchases(spark, data_dir, ("sender",)))
 
 
 def approx_unique_users(spark, data_dir):
