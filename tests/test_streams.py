@@ -7,6 +7,7 @@ import pytest
 
 from tests.compare import assert_same, spark_rows
 from tests.conftest import data_dir
+from tillpoint.plans import purchases as pur_jobs
 from tillpoint.plans import regression as reg_jobs
 from tillpoint.plans import streams
 from tillpoint.plans import windows as win_jobs
@@ -25,6 +26,7 @@ PAIRS = [
     (streams.online_regression_stream_weights, reg_jobs.online_regression_weights),
     (streams.online_regression_stream_predictions, reg_jobs.online_regression_predictions),
     (streams.online_regression_restart, reg_jobs.online_regression_final_weights),
+    (streams.event_time_daily_stream, pur_jobs.event_time_daily_report),
 ]
 
 
@@ -50,10 +52,11 @@ def test_streamed_history_fingerprint(spark):
 
 
 @pytest.mark.parametrize("streamed,whole", [
+    (streams.event_time_daily_stream, pur_jobs.event_time_daily_report),
     (streams.purchase_stream_user_updates, win_jobs.user_updates),
     (streams.purchase_stream_batch_report, win_jobs.window_reports),
     (streams.online_regression_restart, reg_jobs.online_regression_final_weights),
-], ids=["updates", "report", "online_restart"])
+], ids=["event_time", "updates", "report", "online_restart"])
 def test_many_small_batches(spark, monkeypatch, streamed, whole):
     """Micro-batches of a few hundred rows cut windows at arbitrary points;
     held windows and state versions must still give the table's result."""

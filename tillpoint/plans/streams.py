@@ -202,3 +202,15 @@ def point_feed_stream_batch_sizes(spark, data_dir):
     sink = run.run(lambda stream: rj.batch_sizes_query(stream, run.store))
     sink.flush(spark)
     return run.output("batch_sizes")
+
+
+def event_time_daily_stream(spark, data_dir, allowed_lateness: str = "1 hour"):
+    """The sender-clock daily report computed by the streaming job."""
+    from tillpoint.streaming import event_time as et
+
+    run = FeedRun(spark, purchase_feed(spark, data_dir), "event-time-daily")
+    handler = et.daily_handler(allowed_lateness)
+    run.run(lambda stream: (et.parse_stream(stream).writeStream.foreachBatch(
+        lambda df, batch_id: handler(df, batch_id, run.store)), None))
+    et.flush(run.store, spark)
+    return et.daily_report(run.store, spark)
