@@ -64,3 +64,26 @@ def test_many_small_batches(spark, monkeypatch, streamed, whole):
     path = data_dir("sf0.01")
     expected = whole(spark, path)
     assert_same(streamed(spark, path).select(*expected.columns), spark_rows(expected), digits=9)
+
+
+def test_stream_ingest_writes_each_message_once(spark):
+    from tillpoint.plans import purchases as batch
+
+    path = data_dir("sf0.01")
+    expected = batch.purchase_feed_ingest(spark, path)
+    got = streams.purchase_feed_stream_ingest(spark, path)
+    assert_same(got.select(*expected.columns), spark_rows(expected))
+    quarantine = batch.purchase_quarantine(spark, path)
+    assert_same(streams.purchase_feed_stream_quarantine(spark, path).select(*quarantine.columns),
+                spark_rows(quarantine))
+    points = reg_jobs.point_feed_ingest(spark, path)
+    assert_same(streams.point_feed_stream_ingest(spark, path).select(*points.columns), spark_rows(points))
+
+
+def test_command_line_runner(spark, tmp_path):
+    from tillpoint.__main__ import main
+
+    out = tmp_path / "report"
+    main(["purchase_report", "--input", data_dir("sf0.001"), "--output", str(out)])
+    rows = spark.read.parquet(str(out)).collect()
+    assert len(rows) == 1 and rows[0].num_purchases > 0

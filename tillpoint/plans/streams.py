@@ -214,3 +214,32 @@ def event_time_daily_stream(spark, data_dir, allowed_lateness: str = "1 hour"):
         lambda df, batch_id: handler(df, batch_id, run.store)), None))
     et.flush(run.store, spark)
     return et.daily_report(run.store, spark)
+
+
+def _purchase_ingest_run(spark, data_dir, restart: bool = True) -> FeedRun:
+    run = FeedRun(spark, purchase_feed(spark, data_dir), "purchase-ingest")
+
+    def build(stream):
+        return pj.windowed_query(stream, run.store, pj.ingest_handler)
+
+    sink = run.run_in_two(build) if restart else run.run(build)
+    sink.flush(spark)
+    return run
+
+
+def purchase_feed_stream_ingest(spark, data_dir):
+    """Typed purchases written by the streaming ingest (stopped at the median
+    window and resumed from its checkpoint)."""
+    return _purchase_ingest_run(spark, data_dir).output("purchases")
+
+
+def purchase_feed_stream_quarantine(spark, data_dir):
+    return _purchase_ingest_run(spark, data_dir).output("quarantine")
+
+
+def point_feed_stream_ingest(spark, data_dir):
+    """Typed points written by the streaming ingest."""
+    run = FeedRun(spark, point_feed(spark, data_dir), "point-ingest")
+    sink = run.run(lambda stream: rj.ingest_query(stream, run.store))
+    sink.flush(spark)
+    return run.output("points")

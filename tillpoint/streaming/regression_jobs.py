@@ -77,3 +77,20 @@ def batch_sizes_handler(rows: DataFrame, batch_id: int, store: BatchStore) -> No
 def batch_sizes_query(stream: DataFrame, store: BatchStore, dim: int = reg.FEATURES):
     sink = WindowedBatches(store, batch_sizes_handler)
     return parse_point_stream(stream, dim).writeStream.foreachBatch(sink), sink
+
+
+def ingest_handler(rows: DataFrame, batch_id: int, store: BatchStore) -> None:
+    """Typed points and quarantined lines of complete windows, once per message."""
+    d = rows.dropDuplicates(["msg_id", "line"]).persist()
+    try:
+        store.write(d.where(F.col("reason").isNull())
+                    .select("msg_id", "received_at", "label", "features"), "points", batch_id)
+        store.write(d.where(F.col("reason").isNotNull())
+                    .select("msg_id", "received_at", "line", "reason"), "quarantine", batch_id)
+    finally:
+        d.unpersist()
+
+
+def ingest_query(stream: DataFrame, store: BatchStore, dim: int = reg.FEATURES):
+    sink = WindowedBatches(store, ingest_handler)
+    return parse_point_stream(stream, dim).writeStream.foreachBatch(sink), sink
