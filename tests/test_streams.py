@@ -87,3 +87,16 @@ def test_command_line_runner(spark, tmp_path):
     main(["purchase_report", "--input", data_dir("sf0.001"), "--output", str(out)])
     rows = spark.read.parquet(str(out)).collect()
     assert len(rows) == 1 and rows[0].num_purchases > 0
+
+
+@pytest.mark.parametrize("streamed,whole", [
+    (streams.purchase_stream_batch_report, win_jobs.window_reports),
+    (streams.purchase_stream_user_updates, win_jobs.user_updates),
+    (streams.purchase_stream_user_totals_restart, win_jobs.user_totals),
+    (streams.event_time_daily_stream, pur_jobs.event_time_daily_report),
+    (streams.online_regression_stream_weights, reg_jobs.online_regression_weights),
+], ids=["report", "updates", "totals_restart", "event_time", "online"])
+def test_stream_equals_table_on_odd_rows(spark, streamed, whole):
+    path = data_dir("odd")
+    expected = whole(spark, path)
+    assert_same(streamed(spark, path).select(*expected.columns), spark_rows(expected), digits=9)
