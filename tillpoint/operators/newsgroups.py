@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillpoint.functions.text import INTEGER_LITERAL, strip_padding
+from tillpoint.functions.text import strip_padding
 
 # continuation line -> " " + its trimmed text (the lookahead keeps the next
 # line's newline so consecutive continuations all unfold)

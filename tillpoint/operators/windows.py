@@ -57,16 +57,22 @@ def window_top_product(p: DataFrame) -> DataFrame:
 def window_report(rows: DataFrame) -> DataFrame:
     """One row per window holding any delivery: purchases, unique users,
     revenue and top product over its valid purchases; 0, 0, 0.00, NULL,
-    NULL for a window of malformed lines only."""
+    NULL for a window of malformed lines only.  Both aggregations count valid
+    rows conditionally rather than filtering, so they share one dedup of
+    the feed."""
     ok = F.col("reason").isNull()
     totals = (rows.groupBy("window_start")
               .agg(F.count(F.when(ok, 1)).alias("num_purchases"),
                    F.count_distinct(F.when(ok, F.col("user_id"))).alias("unique_users"),
                    F.coalesce(F.sum(F.when(ok, F.col("price"))), F.lit(0)).cast(MONEY)
                    .alias("total_revenue")))
-    top = window_top_product(valid(rows)).select(
-        "window_start", F.col("product").alias("top_product"),
-        F.col("purchases").alias("top_product_purchases"))
+    per_product = (rows.groupBy("window_start", "product")
+                   .agg(F.count(F.when(ok, 1)).alias("purchases"))
+                   .where(F.col("purchases") > 0))
+    order = Window.partitionBy("window_start").orderBy(*_popular_first())
+    top = (per_product.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") == 1)
+           .select("window_start", F.col("product").alias("top_product"),
+                   F.col("purchases").alias("top_product_purchases")))
     return totals.join(top, "window_start", "left")
 
 
