@@ -46,3 +46,20 @@ def test_matches_sql(spark, job, statement, folder):
 
     path = data_dir(folder)
     assert_same(job(spark, path), duck(path).execute(statement).fetchall())
+
+
+@pytest.mark.parametrize("job,statement", [
+    (jobs.sender_daily_counts, sql.SENDER_DAILY_COUNTS_SQL),
+    (jobs.hourly_purchase_report, sql.HOURLY_PURCHASE_REPORT_SQL),
+    (jobs.event_time_daily_report, sql.EVENT_TIME_DAILY_REPORT_SQL),
+], ids=["sender_daily", "hourly", "event_time"])
+def test_days_and_hours_are_utc_in_any_session_zone(spark, job, statement):
+    from tests.conftest import data_dir
+
+    path = data_dir("sf0.01")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got = job(spark, path).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert_same(spark.createDataFrame(got, job(spark, path).schema), duck(path).execute(statement).fetchall())

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillpoint.functions.timing import utc_date
 from tillpoint.operators.purchases import MONEY, classified, lag_seconds
 
 
@@ -23,7 +24,7 @@ def sender_daily_counts(feed: DataFrame) -> DataFrame:
     arrival day."""
     valid = F.col("reason").isNull()
     return (classified(feed, also=("sender",))
-            .groupBy("sender", F.to_date("received_at").alias("day"))
+            .groupBy("sender", utc_date("received_at").alias("day"))
             .agg(F.count(F.when(valid, 1)).alias("purchases"),
                  F.count(F.when(~valid, 1)).alias("malformed"),
                  F.coalesce(F.sum(F.when(valid, F.col("price"))), F.lit(0)).cast(MONEY)

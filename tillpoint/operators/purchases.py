@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillpoint.functions.text import field, nfc, parse_decimal, split_fields, strip_padding
+from tillpoint.functions.timing import day_end_plus, hour_start, utc_date
 from tillpoint.operators.ranking import number_rows, top_k
 
 MONEY = "decimal(28,2)"
@@ -177,7 +178,7 @@ def refund_report(p: DataFrame) -> DataFrame:
 
 
 def hourly_purchase_report(p: DataFrame) -> DataFrame:
-    return (p.groupBy(F.date_trunc("hour", "received_at").alias("hour_start"))
+    return (p.groupBy(hour_start("received_at").alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("num_purchases"),
                  F.count_distinct("user_id").alias("unique_users"),
                  _money_total().alias("total_revenue")))
@@ -195,12 +196,12 @@ def lag_seconds(start: str, end: str):
     return ((F.unix_micros(F.col(end)) - F.unix_micros(F.col(start))) / F.lit(1_000_000.0))
 
 
-def event_time_daily_report(p: DataFrame, allowed_lateness: str = "1 hour") -> DataFrame:
+def event_time_daily_report(p: DataFrame, allowed_lateness_seconds: float = 3600) -> DataFrame:
     """Daily report by the sender's clock.  A purchase of day D counts when
     it reached the receiver before the midnight ending D plus the allowed
     lateness; later ones are reported as ``late_dropped`` for D."""
-    day = F.to_date("sent_at")
-    deadline = F.col("day").cast("timestamp") + F.expr(f"INTERVAL 1 DAY + INTERVAL {allowed_lateness}")
+    day = utc_date("sent_at")
+    deadline = day_end_plus(F.col("day"), allowed_lateness_seconds)
     rows = (p.where(F.col("sent_at").isNotNull())
             .withColumn("day", day)
             .withColumn("on_time", F.col("received_at") < deadline))

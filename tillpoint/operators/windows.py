@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillpoint.functions.timing import window_start
+from tillpoint.functions.timing import hour_start, utc_date, window_start
 from tillpoint.operators.purchases import MONEY, classified
 
 WINDOW_SECONDS = 10
@@ -128,7 +128,7 @@ def numbered_windows(windows: DataFrame) -> DataFrame:
     Numbers are offsets within a day plus the count of earlier days' windows
     (a prefix over one row per day), so no step sorts all windows in one
     task."""
-    w = windows.select("window_start").distinct().withColumn("_day", F.to_date("window_start"))
+    w = windows.select("window_start").distinct().withColumn("_day", utc_date("window_start"))
     in_day = w.withColumn("_i", F.row_number().over(
         Window.partitionBy("_day").orderBy("window_start")) - 1)
     per_day = w.groupBy("_day").agg(F.count(F.lit(1)).alias("_c"))
@@ -182,7 +182,7 @@ def cumulative_users(p: DataFrame, seen: DataFrame | None = None) -> DataFrame:
     windows = p.select("window_start").distinct()
     per_window = (windows.join(new, "window_start", "left")
                   .withColumn("new_users", F.coalesce("new_users", F.lit(0)))
-                  .withColumn("_day", F.to_date("window_start")))
+                  .withColumn("_day", utc_date("window_start")))
     in_day = per_window.withColumn("_run", F.sum("new_users").over(
         Window.partitionBy("_day").orderBy("window_start")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
@@ -199,7 +199,7 @@ def hourly_approx_users(p: DataFrame, lg_k: int = 16) -> DataFrame:
     """Per arrival hour: exact purchases and a HyperLogLog estimate of
     distinct users (lg_k = 16: about 0.4% relative standard error; small
     counts are near exact in the sketch's list mode)."""
-    return (p.groupBy(F.date_trunc("hour", "received_at").alias("hour_start"))
+    return (p.groupBy(hour_start("received_at").alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("num_purchases"),
                  F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("bigint")
                  .alias("approx_unique_users")))

@@ -204,12 +204,12 @@ def point_feed_stream_batch_sizes(spark, data_dir):
     return run.output("batch_sizes")
 
 
-def event_time_daily_stream(spark, data_dir, allowed_lateness: str = "1 hour"):
+def event_time_daily_stream(spark, data_dir, allowed_lateness_seconds: float = 3600):
     """The sender-clock daily report computed by the streaming job."""
     from tillpoint.streaming import event_time as et
 
     run = FeedRun(spark, purchase_feed(spark, data_dir), "event-time-daily")
-    handler = et.daily_handler(allowed_lateness)
+    handler = et.daily_handler(allowed_lateness_seconds)
     run.run(lambda stream: (et.parse_stream(stream).writeStream.foreachBatch(
         lambda df, batch_id: handler(df, batch_id, run.store)), None))
     et.flush(run.store, spark)

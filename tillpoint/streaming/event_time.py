@@ -24,12 +24,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillpoint.functions.timing import day_end_plus, utc_date
 from tillpoint.operators.purchases import MONEY, parse_purchase_lines
 from tillpoint.streaming.batches import BatchStore
 
 
-def _deadline(allowed_lateness: str):
-    return F.col("day").cast("timestamp") + F.expr(f"INTERVAL 1 DAY + INTERVAL {allowed_lateness}")
+def _deadline(allowed_lateness_seconds: float):
+    return day_end_plus(F.col("day"), allowed_lateness_seconds)
 
 
 def _close(store: BatchStore, open_days: DataFrame, batch_id: int, closing) -> DataFrame:
@@ -43,13 +44,13 @@ def _close(store: BatchStore, open_days: DataFrame, batch_id: int, closing) -> D
     return open_days.where(~closing)
 
 
-def daily_handler(allowed_lateness: str = "1 hour"):
+def daily_handler(allowed_lateness_seconds: float = 3600):
     def handle(batch: DataFrame, batch_id: int, store: BatchStore) -> None:
         spark = batch.sparkSession
         rows = (batch.dropDuplicates(["msg_id", "line"]).where(F.col("reason").isNull())
                 .where(F.col("sent_at").isNotNull())
-                .withColumn("day", F.to_date("sent_at"))
-                .withColumn("on_time", F.col("received_at") < _deadline(allowed_lateness))).persist()
+                .withColumn("day", utc_date("sent_at"))
+                .withColumn("on_time", F.col("received_at") < _deadline(allowed_lateness_seconds))).persist()
         try:
             clock = store.read_version(spark, "clock", before=batch_id)
             prior_clock = None if clock is None else clock.first()["watermark"]
@@ -71,7 +72,7 @@ def daily_handler(allowed_lateness: str = "1 hour"):
             store.write(late.join(touched, "day", "left_semi"), "late_counts", batch_id)
             if watermark is not None:
                 partials = _close(store, partials, batch_id,
-                                  _deadline(allowed_lateness) <= F.lit(watermark))
+                                  _deadline(allowed_lateness_seconds) <= F.lit(watermark))
             store.write(partials, "open_days", batch_id)
             if watermark is not None:
                 store.write(spark.createDataFrame([(watermark,)], "watermark timestamp"), "clock", batch_id)
