@@ -16,10 +16,18 @@ rows twice.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def _batch_ids(spark: SparkSession, path: str) -> list[int]:
@@ -47,10 +55,33 @@ class BatchStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    SCHEMA_FILE = "_schema.json"
+
     def write(self, df: DataFrame, name: str, batch_id: int) -> None:
-        (df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        out = df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
+        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(self.path(name)))
+        self._keep_schema(df.sparkSession, name, out.schema)
+
+    def _keep_schema(self, spark: SparkSession, name: str, schema: StructType) -> None:
+        """Record the output's schema once, so an output that never received
+        a row still reads back as an empty, typed table."""
+        fs, path = _fs(spark, f"{self.path(name)}/{self.SCHEMA_FILE}")
+        if fs.exists(path):
+            return
+        stream = fs.create(path, True)
+        stream.write(bytearray(schema.json().encode("utf-8")))
+        stream.close()
+
+    def _schema(self, spark: SparkSession, name: str) -> StructType | None:
+        fs, path = _fs(spark, f"{self.path(name)}/{self.SCHEMA_FILE}")
+        if not fs.exists(path):
+            return None
+        jvm = spark.sparkContext._jvm
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(path), "UTF-8"))
+        text = "".join(iter(reader.readLine, None))
+        reader.close()
+        return StructType.fromJson(json.loads(text))
 
     def latest_id(self, spark: SparkSession, name: str, before: int | None = None) -> int | None:
         ids = [i for i in _batch_ids(spark, self.path(name)) if before is None or i < before]
@@ -64,7 +95,13 @@ class BatchStore:
         return spark.read.parquet(f"{self.path(name)}/batch_id={newest}")
 
     def read_all(self, spark: SparkSession, name: str) -> DataFrame:
-        return spark.read.parquet(self.path(name))
+        """Every version of an output, with its ``batch_id``."""
+        if _batch_ids(spark, self.path(name)):
+            return spark.read.parquet(self.path(name))
+        schema = self._schema(spark, name)
+        if schema is None:
+            raise FileNotFoundError(f"no output named {name} under {self.root}")
+        return spark.createDataFrame([], schema)
 
 
 Handler = Callable[[DataFrame, int, BatchStore], None]
