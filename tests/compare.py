@@ -47,11 +47,27 @@ def canon_rows(rows, digits: int = 9) -> list[tuple]:
     return sorted(out, key=repr)
 
 
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-12)
+    return a == b
+
+
 def assert_same(spark_df, duck_rows, digits: int = 9, columns=None):
+    """Same multiset of rows; floats equal to ``digits`` significant digits
+    (rows are paired after sorting on values rounded more coarsely)."""
     if columns is not None:
         assert spark_df.columns == list(columns), (spark_df.columns, columns)
-    got = canon_rows(spark_rows(spark_df), digits)
-    want = canon_rows(duck_rows, digits)
-    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"
+    got_full = [tuple(_canon(v, 17) for v in r) for r in spark_rows(spark_df)]
+    want_full = [tuple(_canon(v, 17) for v in r) for r in duck_rows]
+    assert len(got_full) == len(want_full), f"row count {len(got_full)} != {len(want_full)}"
+
+    def key(row):
+        return repr(tuple(_canon(v, max(1, digits - 3)) if isinstance(v, (float, tuple)) else v
+                          for v in row))
+
+    rel = 10.0 ** (1 - digits)
+    for g, w in zip(sorted(got_full, key=key), sorted(want_full, key=key)):
+        assert _close(g, w, rel), f"{g} != {w}"
