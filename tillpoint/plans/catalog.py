@@ -11,18 +11,22 @@ from tillpoint.sources.tables import catalog_lines, genre_lines
 
 
 def genre_lines_first(spark, data_dir):
+    """The first line of the genre lookup file."""
     return lookups.first_line(genre_lines(spark, data_dir))
 
 
 def genre_lines_take(spark, data_dir, n: int = 5):
+    """The first n lines of the genre lookup file, in file order."""
     return lookups.take_lines(genre_lines(spark, data_dir), n)
 
 
 def genre_lookup_pairs(spark, data_dir):
+    """Id and name pairs of the well-formed genre lines."""
     return lookups.lookup_pairs(genre_lines(spark, data_dir))
 
 
 def genre_lookup(spark, data_dir):
+    """Genre id to name, a later line overriding an earlier one."""
     return lookups.build_lookup(genre_lookup_pairs(spark, data_dir))
 
 
@@ -32,26 +36,32 @@ def genre_lookup_as_map(spark, data_dir):
 
 
 def catalog_first_line(spark, data_dir):
+    """The first line of the item catalog file."""
     return lookups.first_line(catalog_lines(spark, data_dir))
 
 
 def catalog_ingest(spark, data_dir):
+    """The typed catalog: one row per item from its latest valid listing."""
     return cat.catalog_items(catalog_lines(spark, data_dir))
 
 
 def catalog_quarantine(spark, data_dir):
+    """Catalog lines left out of the typed catalog, with the reason."""
     return cat.catalog_quarantine(catalog_lines(spark, data_dir))
 
 
 def catalog_genres(spark, data_dir):
+    """Each item with its genre names, in genre id order."""
     return cat.catalog_genres(catalog_ingest(spark, data_dir), genre_lookup(spark, data_dir))
 
 
 def genre_item_counts(spark, data_dir):
+    """Items per genre id, with the genre name."""
     return cat.genre_item_counts(catalog_ingest(spark, data_dir), genre_lookup(spark, data_dir))
 
 
 def catalog_release_year_counts(spark, data_dir):
+    """Items per release year (NULL year for unknown dates)."""
     return cat.release_year_counts(catalog_ingest(spark, data_dir))
 
 

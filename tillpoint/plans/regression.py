@@ -24,14 +24,17 @@ def _windowed_points(spark, data_dir) -> DataFrame:
 
 
 def point_feed_ingest(spark, data_dir):
+    """Typed labeled points: one row per valid delivered message."""
     return _points(spark, data_dir)
 
 
 def point_quarantine(spark, data_dir):
+    """Malformed labeled-point messages with the reason."""
     return reg.point_quarantine(point_feed(spark, data_dir))
 
 
 def point_feed_batch_sizes(spark, data_dir):
+    """Valid and malformed points per 10-second window (whole table at once)."""
     valid = F.col("reason").isNull()
     return (reg.classified_points(point_feed(spark, data_dir))
             .groupBy(window_start("received_at").alias("window_start"))
@@ -40,14 +43,17 @@ def point_feed_batch_sizes(spark, data_dir):
 
 
 def sgd_step(spark, data_dir):
+    """One least-squares gradient step from zero weights over all points."""
     return reg.gradient_step(_points(spark, data_dir))
 
 
 def sgd_iterations(spark, data_dir, iterations: int = 100):
+    """Full-batch gradient descent for a number of iterations (step 0.01 / sqrt(t))."""
     return reg.gradient_descent(_points(spark, data_dir), iterations)
 
 
 def linear_predict(spark, data_dir):
+    """Every point scored with the model w[pos] = (pos + 1) / 100."""
     weights = [(pos + 1) / 100 for pos in range(reg.FEATURES)]
     return reg.predict(_points(spark, data_dir), weights)
 
@@ -58,6 +64,7 @@ def window_weights(spark, data_dir) -> DataFrame:
 
 
 def online_regression_weights(spark, data_dir):
+    """Weights after each window with points (whole table at once)."""
     return (window_weights(spark, data_dir)
             .select("window_start", F.posexplode("w_after").alias("pos", "weight"))
             .withColumn("pos", F.col("pos").cast("int")))
@@ -72,6 +79,7 @@ def _final(weights: DataFrame, spark: SparkSession) -> DataFrame:
 
 
 def online_regression_final_weights(spark, data_dir):
+    """The weights after the last window with points; zeros without points."""
     return _final(window_weights(spark, data_dir), spark)
 
 
@@ -88,10 +96,12 @@ def online_regression_predictions(spark, data_dir):
 
 
 def online_regression_score_after(spark, data_dir):
+    """Each point scored with the weights after its own window's step."""
     return _scored(spark, data_dir, "w_after")
 
 
 def online_regression_batch_error(spark, data_dir):
+    """Mean squared error per window, before the window's step."""
     err = F.col("prediction") - F.col("label")
     return (online_regression_predictions(spark, data_dir)
             .groupBy("window_start")

@@ -14,14 +14,17 @@ from tillpoint.sources.tables import newsgroup_posts, page_train_lines
 
 
 def page_train_ingest(spark, data_dir):
+    """The typed page training table: one row per valid line."""
     return pg.page_rows(page_train_lines(spark, data_dir))
 
 
 def page_quarantine(spark, data_dir):
+    """Page training lines left out, with the reason."""
     return pg.page_quarantine(page_train_lines(spark, data_dir))
 
 
 def page_category_label_rates(spark, data_dir):
+    """Share of evergreen pages per category, over labelled rows."""
     return pg.category_label_rates(page_train_ingest(spark, data_dir))
 
 
@@ -41,18 +44,22 @@ def page_classifier(spark, data_dir, model_dir: str | None = None) -> DataFrame:
 
 
 def newsgroup_ingest(spark, data_dir):
+    """One row per post: split, group, id, main headers and body."""
     return ng.parse_posts(newsgroup_posts(spark, data_dir))
 
 
 def newsgroup_split_counts(spark, data_dir):
+    """Posts and mean body length per split and newsgroup."""
     return ng.split_counts(newsgroup_ingest(spark, data_dir))
 
 
 def newsgroup_crossposts(spark, data_dir):
+    """Posts filed under several newsgroups, and whether their texts agree."""
     return ng.crossposts(newsgroup_posts(spark, data_dir))
 
 
 def newsgroup_term_counts(spark, data_dir, k: int = 20):
+    """The k most frequent body terms per newsgroup."""
     return ng.term_counts(newsgroup_ingest(spark, data_dir), k)
 
 
