@@ -36,7 +36,7 @@ def page_classifier(spark, data_dir, model_dir: str | None = None) -> DataFrame:
     rows = pg.prepare_for_model(page_train_ingest(spark, data_dir).where(F.col("label").isNotNull()))
     held_out = F.pmod(F.col("urlid"), F.lit(5)) == 0
     model = pg.page_classifier_pipeline().fit(rows.where(~held_out))
-    model.write().overwrite().save(model_dir or scratch_path(spark, "page-classifier"))
+    model.write().save(model_dir or scratch_path(spark, "page-classifier"))
     scored = model.transform(rows.where(held_out))
     p1 = vector_to_array("probability")[1]
     return scored.select("line_no", "urlid", "label", p1.alias("probability"),
@@ -68,7 +68,7 @@ def newsgroup_classifier(spark, data_dir, model_dir: str | None = None) -> DataF
     newsgroup, doc_id, predicted."""
     parsed = ng.with_text(newsgroup_ingest(spark, data_dir))
     model = ng.classifier_pipeline().fit(parsed.where(F.col("split") == "train"))
-    model.write().overwrite().save(model_dir or scratch_path(spark, "newsgroup-classifier"))
+    model.write().save(model_dir or scratch_path(spark, "newsgroup-classifier"))
     labels = model.stages[0].labels
     names = F.array(*[F.lit(x) for x in labels])
     scored = model.transform(parsed.where(F.col("split") == "test"))
