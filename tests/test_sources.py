@@ -80,3 +80,18 @@ def test_ranking_ties_go_to_smaller_product(spark):
     ranking = [(r["rank"], r.product, r.purchases)
                for r in ops.product_ranking(ops.purchases(feed)).orderBy("rank").collect()]
     assert ranking == [(1, "c", 2), (2, "a", 1), (3, "b", 1), (4, "é", 1), (5, "é", 1)]
+
+
+def test_folder_stream_lines_get_distinct_ids(spark, tmp_path):
+    from tillpoint.sources.streams import folder_lines
+
+    src = tmp_path / "in"
+    src.mkdir()
+    for i in range(3):
+        (src / f"part-{i}.txt").write_text("u1,pen,1.00\nu2,ink,2.00\n")
+    seen = []
+    query = (folder_lines(spark, str(src)).writeStream
+             .foreachBatch(lambda df, _: seen.extend(r.msg_id for r in df.collect()))
+             .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert len(seen) == 6 and len(set(seen)) == 6

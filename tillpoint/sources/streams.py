@@ -12,17 +12,22 @@ from pyspark.sql import functions as F
 
 
 def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
-    """Lines read from a TCP socket: msg_id, received_at, line.  The socket
-    source is not replayable; use a folder or a log-based source where
-    restarts must not lose lines."""
+    """Lines read from a TCP socket: msg_id, received_at, line.
+
+    A socket carries no message ids, so each line gets a random 64-bit id
+    (a hash of a fresh UUID); ids from row positions would repeat across
+    micro-batches.  The socket source is not replayable; use a folder or a
+    log-based source where restarts must not lose lines."""
     raw = spark.readStream.format("socket").option("host", host).option("port", port).load()
-    return raw.select(F.monotonically_increasing_id().alias("msg_id"),
+    return raw.select(F.xxhash64(F.expr("uuid()")).alias("msg_id"),
                       F.current_timestamp().alias("received_at"), F.col("value").alias("line"))
 
 
 def folder_lines(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
     """Lines of text files arriving in ``path``: msg_id, received_at (the
-    file's modification time), line.  The message id is unique per line."""
+    file's modification time), line.  The message id hashes the file path
+    with the line's position in the micro-batch; each file is read once, so
+    ids do not repeat across micro-batches."""
     raw = (spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(path)
            .select("value", F.col("_metadata.file_path").alias("_file"),
                    F.col("_metadata.file_modification_time").alias("received_at")))
