@@ -25,13 +25,13 @@ def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
 
 def folder_lines(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
     """Lines of text files arriving in ``path``: msg_id, received_at (the
-    file's modification time), line.  The message id hashes the file path
-    with the line's position in the micro-batch; each file is read once, so
-    ids do not repeat across micro-batches."""
+    file's modification time), line.  Each line gets a random 64-bit id
+    (a hash of its file path and a fresh UUID); the file source reads each
+    file once, so a line is never given two ids."""
     raw = (spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(path)
            .select("value", F.col("_metadata.file_path").alias("_file"),
                    F.col("_metadata.file_modification_time").alias("received_at")))
-    return raw.select(F.xxhash64("_file", F.monotonically_increasing_id()).alias("msg_id"),
+    return raw.select(F.xxhash64("_file", F.expr("uuid()")).alias("msg_id"),
                       "received_at", F.col("value").alias("line"))
 
 
