@@ -68,3 +68,39 @@ def test_user_state_survives_retries(spark):
                      for r in store.read_all(spark, "updates").drop("batch_id").collect())
     assert updates == [(0, "u1", 2), (0, "u2", 1), (10, "u1", 3), (10, "u3", 1), (20, "u2", 2)]
     assert store.read_all(spark, "updates").where(F.col("user_id") == "u1").count() == 2
+
+
+def test_state_store_totals_skip_replayed_contributions(spark):
+    """Stage 1 rewrites a batch after stage 2 consumed it (a retry); the
+    state store's last applied window makes stage 2 skip the copies."""
+    from tillpoint.streaming import user_state as us
+    from tillpoint.streaming.batches import run_available
+
+    def batch(rows):
+        df = spark.createDataFrame(
+            [(m, T0 + dt.timedelta(seconds=s), "till", None, line) for m, s, line in rows],
+            "msg_id long, received_at timestamp, sender string, sent_at timestamp, line string")
+        return pj.parse_stream(df)
+
+    root = tempfile.mkdtemp(prefix="retry-")
+    stage1, out = BatchStore(f"{root}/one"), BatchStore(f"{root}/two")
+    sink = WindowedBatches(stage1, us.contributions_handler)
+    b0 = batch([(1, 1, "u1,pen,2.50"), (2, 2, "u2,ink,10.00"), (3, 3, "u1,ink,10.00"), (4, 11, "u3,pen,1.00")])
+    b1 = batch([(5, 12, "u1,pad,4.25"), (6, 25, "u2,pad,4.25")])
+
+    def stage_two():
+        run_available(us.running_totals_query(spark, stage1, out), f"{root}/ck")
+
+    sink(b0, 0)
+    stage_two()
+    sink(b0, 0)  # retried after stage 2 read it: new files, same rows
+    sink(b1, 1)
+    sink.flush(spark)
+    stage_two()
+    updates = sorted((r.window_start.second, r.user_id, r.num_purchases, float(r.revenue))
+                     for r in out.read_all(spark, "updates").collect())
+    assert updates == [(0, "u1", 2, 12.5), (0, "u2", 1, 10.0), (10, "u1", 3, 16.75),
+                       (10, "u3", 1, 1.0), (20, "u2", 2, 14.25)]
+    cumulative = sorted((r.window_start.second, r.new_users, r.users_so_far)
+                        for r in out.read_all(spark, "cumulative").collect())
+    assert cumulative == [(0, 2, 2), (10, 1, 3), (20, 0, 3)]

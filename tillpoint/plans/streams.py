@@ -113,9 +113,42 @@ def stream_batch_top_product(spark, data_dir):
                      pj.window_reports_handler(("top_product",))).output("top_product")
 
 
+def _state_store_run(spark, data_dir, name: str, restart: bool = True) -> FeedRun:
+    """Stage 1 (window contributions) and stage 2 (state-store totals), with
+    stage 2 run after each part of stage 1 so both resume from checkpoints."""
+    from tillpoint.streaming import user_state as us
+
+    run = FeedRun(spark, purchase_feed(spark, data_dir), name)
+    totals = BatchStore(f"{run.store.root}-totals")
+
+    def build(stream):
+        return pj.windowed_query(stream, run.store, us.contributions_handler)
+
+    def stage_two():
+        if run.store.latest_id(spark, us.CONTRIBUTIONS) is not None:
+            run_available(us.running_totals_query(spark, run.store, totals), f"{run.checkpoint}-totals")
+
+    if restart:
+        cut = run.restart_cut(run.feed)
+        if cut is not None:
+            upto = window_start("received_at") <= F.lit(cut)
+            run.run(build, run.feed.where(upto))
+            stage_two()
+            sink = run.run(build, run.feed.where(~upto))
+        else:
+            sink = run.run(build)
+    else:
+        sink = run.run(build)
+    sink.flush(spark)
+    stage_two()
+    run.store = totals
+    return run
+
+
 def purchase_stream_user_updates(spark, data_dir):
-    return _windowed(spark, data_dir, "user-updates",
-                     pj.user_state_handler(("updates",))).output("updates")
+    """Per window, the running totals of each user who bought in it, kept in
+    the state store (stopped at the median window and resumed)."""
+    return _state_store_run(spark, data_dir, "user-updates").output("updates")
 
 
 def purchase_stream_user_history(spark, data_dir):
@@ -124,8 +157,9 @@ def purchase_stream_user_history(spark, data_dir):
 
 
 def purchase_stream_cumulative_users(spark, data_dir):
-    return _windowed(spark, data_dir, "cumulative-users",
-                     pj.user_state_handler(("cumulative",))).output("cumulative")
+    """Per window with purchases: first-time users and distinct users so far,
+    with the seen users kept in the state store."""
+    return _state_store_run(spark, data_dir, "cumulative-users").output("cumulative")
 
 
 def approx_unique_users_per_hour(spark, data_dir):
