@@ -68,14 +68,17 @@ class FeedRun:
         run_available(writer, self.checkpoint)
         return sink
 
-    def run_in_two(self, build, rows_of_interest: DataFrame | None = None):
-        """Run until the median's window is committed, stop, stage the rest
-        and resume on the same checkpoint."""
+    def run_in_two(self, build, rows_of_interest: DataFrame | None = None, between=None):
+        """Run until the median's window is committed, stop (calling
+        ``between`` if given), stage the rest and resume on the same
+        checkpoint."""
         cut = self.restart_cut(self.feed if rows_of_interest is None else rows_of_interest)
         if cut is None:
             return self.run(build)
         upto = window_start("received_at") <= F.lit(cut)
         self.run(build, self.feed.where(upto))
+        if between is not None:
+            between()
         return self.run(build, self.feed.where(~upto))
 
     def output(self, name: str) -> DataFrame:
@@ -128,17 +131,7 @@ def _state_store_run(spark, data_dir, name: str, restart: bool = True) -> FeedRu
         if run.store.latest_id(spark, us.CONTRIBUTIONS) is not None:
             run_available(us.running_totals_query(spark, run.store, totals), f"{run.checkpoint}-totals")
 
-    if restart:
-        cut = run.restart_cut(run.feed)
-        if cut is not None:
-            upto = window_start("received_at") <= F.lit(cut)
-            run.run(build, run.feed.where(upto))
-            stage_two()
-            sink = run.run(build, run.feed.where(~upto))
-        else:
-            sink = run.run(build)
-    else:
-        sink = run.run(build)
+    sink = run.run_in_two(build, between=stage_two) if restart else run.run(build)
     sink.flush(spark)
     stage_two()
     run.store = totals
