@@ -53,10 +53,11 @@ def test_streamed_history_fingerprint(spark):
 
 @pytest.mark.parametrize("streamed,whole", [
     (streams.event_time_daily_stream, pur_jobs.event_time_daily_report),
+    (streams.approx_unique_users_per_hour, win_jobs.hourly_approx_users),
     (streams.purchase_stream_user_updates, win_jobs.user_updates),
     (streams.purchase_stream_batch_report, win_jobs.window_reports),
     (streams.online_regression_restart, reg_jobs.online_regression_final_weights),
-], ids=["event_time", "updates", "report", "online_restart"])
+], ids=["event_time", "hourly", "updates", "report", "online_restart"])
 def test_many_small_batches(spark, monkeypatch, streamed, whole):
     """Micro-batches of a few hundred rows cut windows at arbitrary points;
     held windows and state versions must still give the table's result."""

@@ -156,8 +156,11 @@ def purchase_stream_cumulative_users(spark, data_dir):
 
 
 def approx_unique_users_per_hour(spark, data_dir):
-    return _windowed(spark, data_dir, "hourly-users", pj.hourly_users_handler,
-                     "hour_start").output("hourly_users")
+    """Per arrival hour: exact purchases and a HyperLogLog estimate of users,
+    from a streaming aggregation whose sketches live in the state store."""
+    run = FeedRun(spark, purchase_feed(spark, data_dir), "hourly-users")
+    run.run(lambda stream: (pj.hourly_users_query(stream, run.store), None))
+    return pj.latest_per_key(run.store, spark, "hourly_users", "hour_start")
 
 
 def _user_totals(spark, data_dir, restart: bool):
