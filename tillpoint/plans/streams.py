@@ -4,9 +4,10 @@ Each job stages the table as a file stream in arrival order (files of at
 most ``ROWS_PER_BATCH`` rows, at least two), runs the streaming query until
 every staged file is processed, flushes the window still held at the end of
 input, and returns the results read back from the job's output folder.
-The ``*_restart`` jobs stage the rows up to the window after the one holding
-the median arrival, run (committing the median's window), stage the rest and
-run again on the same checkpoint and stored state.
+Jobs that must resume after a stop (the ``*_restart`` jobs, the ingests and
+the state-store user jobs) stage the rows up to the window after the one
+holding the median arrival, run (committing the median's window), stage the
+rest and run again on the same checkpoint and stored state.
 
 Folders are new per run, under the session's checkpoint root.
 """
@@ -85,13 +86,15 @@ class FeedRun:
         return self.store.read_all(self.spark, name).drop("batch_id")
 
 
-def _windowed(spark, data_dir, name, handler, window_col="window_start", restart=False):
+def _windowed(spark, data_dir, name, handler, resume: bool = True):
+    """Run a window job over the replayed feed; with ``resume`` it stops once
+    the median's window is committed and resumes from its checkpoint."""
     run = FeedRun(spark, purchase_feed(spark, data_dir), name)
 
     def build(stream):
-        return pj.windowed_query(stream, run.store, handler, window_col)
+        return pj.windowed_query(stream, run.store, handler)
 
-    sink = run.run_in_two(build) if restart else run.run(build)
+    sink = run.run_in_two(build) if resume else run.run(build)
     sink.flush(spark)
     return run
 
