@@ -100,21 +100,25 @@ def _windowed(spark, data_dir, name, handler, resume: bool = True):
 
 
 def purchase_stream_batch_report(spark, data_dir):
+    """Per 10-second window: purchases, unique users, revenue and top product, from the stream."""
     return _windowed(spark, data_dir, "window-report",
                      pj.window_reports_handler(("report",))).output("report")
 
 
 def purchase_stream_batch_ranking(spark, data_dir):
+    """Per 10-second window: every product numbered by purchases, from the stream."""
     return _windowed(spark, data_dir, "window-ranking",
                      pj.window_reports_handler(("ranking",))).output("ranking")
 
 
 def purchase_stream_batch_head(spark, data_dir):
+    """Per 10-second window: the ten purchases with the smallest message ids, from the stream."""
     return _windowed(spark, data_dir, "window-head",
                      pj.window_reports_handler(("head",))).output("head")
 
 
 def stream_batch_top_product(spark, data_dir):
+    """Per 10-second window: the most purchased product and its count, from the stream."""
     return _windowed(spark, data_dir, "window-top",
                      pj.window_reports_handler(("top_product",))).output("top_product")
 
@@ -148,6 +152,7 @@ def purchase_stream_user_updates(spark, data_dir):
 
 
 def purchase_stream_user_history(spark, data_dir):
+    """After each window, every user seen so far with totals to that window, from the stream."""
     return _windowed(spark, data_dir, "user-history",
                      pj.user_state_handler(("history",))).output("history")
 
@@ -180,10 +185,12 @@ def _user_totals(spark, data_dir, restart: bool):
 
 
 def purchase_stream_user_totals(spark, data_dir):
+    """Final purchases and revenue per user from a state-store streaming aggregation."""
     return _user_totals(spark, data_dir, restart=False)
 
 
 def purchase_stream_user_totals_restart(spark, data_dir):
+    """The same totals with the stream stopped at the median window and resumed."""
     return _user_totals(spark, data_dir, restart=True)
 
 
@@ -222,15 +229,18 @@ def online_regression_stream_weights(spark, data_dir):
 
 
 def online_regression_stream_predictions(spark, data_dir):
+    """Each point scored with the weights from before its window's step, by the streaming trainer."""
     return (_online(spark, data_dir, "online-predictions").output("predictions")
             .select("msg_id", "window_start", "label", "prediction"))
 
 
 def online_regression_restart(spark, data_dir):
+    """Final weights of online training stopped at the median window and resumed from stored state."""
     return _final_weights(_online(spark, data_dir, "online-restart", restart=True))
 
 
 def point_feed_stream_batch_sizes(spark, data_dir):
+    """Valid and malformed points per 10-second window, counted by the streaming job."""
     run = FeedRun(spark, point_feed(spark, data_dir), "point-batch-sizes")
     sink = run.run(lambda stream: rj.batch_sizes_query(stream, run.store))
     sink.flush(spark)
@@ -267,6 +277,7 @@ def purchase_feed_stream_ingest(spark, data_dir):
 
 
 def purchase_feed_stream_quarantine(spark, data_dir):
+    """Malformed purchase messages written by the streaming ingest."""
     return _purchase_ingest_run(spark, data_dir).output("quarantine")
 
 
