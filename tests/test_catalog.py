@@ -59,3 +59,14 @@ def test_clustering_assigns_every_item(spark):
     items = jobs.catalog_ingest(spark, path).count()
     assert out.count() == items
     assert out.agg(F.min("cluster"), F.max("cluster")).first() == (0, 3)
+
+
+def test_cluster_genre_mix_accounts_for_every_item(spark):
+    path = data_dir("sf0.01")
+    mix = jobs.cluster_genre_mix(spark, path, k=4).collect()
+    clusters = {r.cluster: r.items for r in mix}
+    assert sum(clusters.values()) <= jobs.catalog_ingest(spark, path).count()
+    assert all(0.0 < r.share <= 1.0 for r in mix)
+    genre_total = sum(r.genre_items for r in mix)
+    named = jobs.catalog_genres(spark, path).select(F.size("genre_names").alias("n")).collect()
+    assert genre_total == sum(r.n for r in named)

@@ -103,3 +103,14 @@ def genre_flag_vectors(items: DataFrame) -> DataFrame:
     flags = F.transform(F.sequence(F.lit(0), F.lit(GENRE_FLAGS - 1)),
                         lambda i: F.when(F.array_contains("genre_ids", i), 1.0).otherwise(0.0))
     return items.select("item_id", array_to_vector(flags).alias("features"))
+
+
+def cluster_genre_mix(clusters: DataFrame, named: DataFrame) -> DataFrame:
+    """cluster, items, genre, genre_items, share: genre counts per cluster."""
+    joined = clusters.join(named, "item_id")
+    per_genre = (joined.select("cluster", "item_id", F.explode("genre_names").alias("genre"))
+                 .groupBy("cluster", "genre").agg(F.count(F.lit(1)).alias("genre_items")))
+    totals = joined.groupBy("cluster").agg(F.count(F.lit(1)).alias("items"))
+    return (per_genre.join(totals, "cluster")
+            .withColumn("share", F.col("genre_items") / F.col("items"))
+            .select("cluster", "items", "genre", "genre_items", "share"))

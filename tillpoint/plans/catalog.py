@@ -86,3 +86,14 @@ def item_genre_clustering(spark: SparkSession, data_dir: str, k: int = 8, seed:
 def genre_lookup_malformed(spark, data_dir):
     """Non-empty genre lines without an id."""
     return lookups.malformed_lookup_lines(genre_lines(spark, data_dir))
+
+
+def cluster_genre_mix(spark, data_dir, k: int = 8, seed: int = 7):
+    """For each k-means cluster of catalog items: its size, and per genre the
+    items carrying it and their share of the cluster, to read what each
+    cluster stands for."""
+    from tillpoint.operators import catalog as ops
+
+    clusters = item_genre_clustering(spark, data_dir, k, seed).select("item_id", "cluster")
+    named = catalog_genres(spark, data_dir).select("item_id", "genre_names")
+    return ops.cluster_genre_mix(clusters, named)

@@ -23,6 +23,21 @@ DEFAULT_CONF = {
 }
 
 
+# Settings for large clusters: RocksDB keeps streaming state off the JVM heap
+# with changelog checkpoints (only changed keys are written per micro-batch);
+# AQE sizes shuffle partitions from the data and splits skewed ones; scans
+# read splits of 256 MB.
+SCALE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "4000",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "tillpoint",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or return) a session with UTC time and adaptive execution on."""
