@@ -101,3 +101,18 @@ def test_stream_equals_table_on_odd_rows(spark, streamed, whole):
     path = data_dir("odd")
     expected = whole(spark, path)
     assert_same(streamed(spark, path).select(*expected.columns), spark_rows(expected), digits=9)
+
+
+@pytest.mark.parametrize("job", [
+    streams.purchase_stream_batch_report, streams.purchase_stream_user_updates,
+    streams.purchase_stream_cumulative_users, streams.event_time_daily_stream,
+    streams.online_regression_stream_weights, streams.point_feed_stream_ingest,
+], ids=lambda f: f.__name__)
+def test_empty_feeds_give_empty_results(spark, tmp_path_factory, job):
+    folder = tmp_path_factory.getbasetemp() / "empty-feeds"
+    if not folder.exists():
+        for table in ("purchase_feed", "point_feed"):
+            (spark.read.parquet(f"{data_dir('sf0.001')}/{table}.parquet").limit(0)
+             .write.parquet(str(folder / f"{table}.parquet")))
+    out = job(spark, str(folder))
+    assert out.count() == 0 and len(out.columns) >= 2

@@ -82,8 +82,8 @@ class FeedRun:
             between()
         return self.run(build, self.feed.where(~upto))
 
-    def output(self, name: str) -> DataFrame:
-        return self.store.read_all(self.spark, name).drop("batch_id")
+    def output(self, name: str, default_schema: str | None = None) -> DataFrame:
+        return self.store.read_all(self.spark, name, default_schema).drop("batch_id")
 
 
 def _windowed(spark, data_dir, name, handler, resume: bool = True):
@@ -148,7 +148,9 @@ def _state_store_run(spark, data_dir, name: str, restart: bool = True) -> FeedRu
 def purchase_stream_user_updates(spark, data_dir):
     """Per window, the running totals of each user who bought in it, kept in
     the state store (stopped at the median window and resumed)."""
-    return _state_store_run(spark, data_dir, "user-updates").output("updates")
+    from tillpoint.streaming import user_state as us
+
+    return _state_store_run(spark, data_dir, "user-updates").output("updates", us.UPDATES_OUT)
 
 
 def purchase_stream_user_history(spark, data_dir):
@@ -160,7 +162,9 @@ def purchase_stream_user_history(spark, data_dir):
 def purchase_stream_cumulative_users(spark, data_dir):
     """Per window with purchases: first-time users and distinct users so far,
     with the seen users kept in the state store."""
-    return _state_store_run(spark, data_dir, "cumulative-users").output("cumulative")
+    from tillpoint.streaming import user_state as us
+
+    return _state_store_run(spark, data_dir, "cumulative-users").output("cumulative", us.CUMULATIVE_OUT)
 
 
 def approx_unique_users_per_hour(spark, data_dir):

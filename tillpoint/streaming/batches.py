@@ -94,14 +94,18 @@ class BatchStore:
             return None
         return spark.read.parquet(f"{self.path(name)}/batch_id={newest}")
 
-    def read_all(self, spark: SparkSession, name: str) -> DataFrame:
-        """Every version of an output, with its ``batch_id``."""
+    def read_all(self, spark: SparkSession, name: str, default_schema: str | None = None) -> DataFrame:
+        """Every version of an output, with its ``batch_id``.  An output that
+        was never written reads as empty with ``default_schema`` (plus
+        ``batch_id``)."""
         if _batch_ids(spark, self.path(name)):
             return spark.read.parquet(self.path(name))
         schema = self._schema(spark, name)
-        if schema is None:
-            raise FileNotFoundError(f"no output named {name} under {self.root}")
-        return spark.createDataFrame([], schema)
+        if schema is not None:
+            return spark.createDataFrame([], schema)
+        if default_schema is not None:
+            return spark.createDataFrame([], f"{default_schema}, batch_id bigint")
+        raise FileNotFoundError(f"no output named {name} under {self.root}")
 
 
 Handler = Callable[[DataFrame, int, BatchStore], None]
@@ -112,10 +116,12 @@ class WindowedBatches:
 
     PENDING = "_pending"
 
-    def __init__(self, store: BatchStore, handler: Handler, window_col: str = "window_start"):
+    def __init__(self, store: BatchStore, handler: Handler, window_col: str = "window_start",
+                 schema: StructType | None = None):
         self.store = store
         self.handler = handler
         self.window_col = window_col
+        self.schema = schema
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -133,9 +139,12 @@ class WindowedBatches:
             rows.unpersist()
 
     def flush(self, spark: SparkSession) -> None:
-        """End of input: the held window is complete."""
+        """End of input: the held window is complete.  If no micro-batch ever
+        ran, the handler gets one empty batch so its outputs exist (empty)."""
         last = self.store.latest_id(spark, self.PENDING)
         if last is None:
+            if self.schema is not None:
+                self.handler(spark.createDataFrame([], self.schema), 0, self.store)
             return
         held = self.store.read_version(spark, self.PENDING, before=last + 1)
         self.handler(held, last + 1, self.store)

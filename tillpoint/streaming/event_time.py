@@ -29,6 +29,9 @@ from tillpoint.operators.purchases import MONEY, parse_purchase_lines
 from tillpoint.streaming.batches import BatchStore
 
 
+DAYS_SCHEMA = "day date, num_purchases bigint, unique_users bigint, total_revenue decimal(28,2)"
+
+
 def _deadline(allowed_lateness_seconds: float):
     return day_end_plus(F.col("day"), allowed_lateness_seconds)
 
@@ -97,9 +100,10 @@ def parse_stream(stream: DataFrame) -> DataFrame:
 def daily_report(store: BatchStore, spark) -> DataFrame:
     """Each closed day with its newest late counter; days with late rows
     only show zero figures."""
-    days = store.read_all(spark, "days").drop("batch_id")
+    days = store.read_all(spark, "days", DAYS_SCHEMA).drop("batch_id")
     newest = F.max_by("late", "batch_id")
-    late = store.read_all(spark, "late_counts").groupBy("day").agg(newest.alias("late_dropped"))
+    late = (store.read_all(spark, "late_counts", "day date, late bigint")
+            .groupBy("day").agg(newest.alias("late_dropped")))
     return (days.join(late, "day", "full")
             .select("day",
                     F.coalesce("num_purchases", F.lit(0)).cast("bigint").alias("num_purchases"),

@@ -63,8 +63,9 @@ def online_training_handler(dim: int = reg.FEATURES, step: float = reg.STEP_SIZE
 
 
 def online_training_query(stream: DataFrame, store: BatchStore, dim: int = reg.FEATURES):
-    sink = WindowedBatches(store, online_training_handler(dim))
-    return parse_point_stream(stream, dim).writeStream.foreachBatch(sink), sink
+    parsed = parse_point_stream(stream, dim)
+    sink = WindowedBatches(store, online_training_handler(dim), schema=parsed.schema)
+    return parsed.writeStream.foreachBatch(sink), sink
 
 
 def batch_sizes_handler(rows: DataFrame, batch_id: int, store: BatchStore) -> None:
@@ -75,8 +76,9 @@ def batch_sizes_handler(rows: DataFrame, batch_id: int, store: BatchStore) -> No
 
 
 def batch_sizes_query(stream: DataFrame, store: BatchStore, dim: int = reg.FEATURES):
-    sink = WindowedBatches(store, batch_sizes_handler)
-    return parse_point_stream(stream, dim).writeStream.foreachBatch(sink), sink
+    parsed = parse_point_stream(stream, dim)
+    sink = WindowedBatches(store, batch_sizes_handler, schema=parsed.schema)
+    return parsed.writeStream.foreachBatch(sink), sink
 
 
 def ingest_handler(rows: DataFrame, batch_id: int, store: BatchStore) -> None:
@@ -92,5 +94,6 @@ def ingest_handler(rows: DataFrame, batch_id: int, store: BatchStore) -> None:
 
 
 def ingest_query(stream: DataFrame, store: BatchStore, dim: int = reg.FEATURES):
-    sink = WindowedBatches(store, ingest_handler)
-    return parse_point_stream(stream, dim).writeStream.foreachBatch(sink), sink
+    parsed = parse_point_stream(stream, dim)
+    sink = WindowedBatches(store, ingest_handler, schema=parsed.schema)
+    return parsed.writeStream.foreachBatch(sink), sink

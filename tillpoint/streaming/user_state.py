@@ -30,6 +30,8 @@ from tillpoint.streaming.batches import BatchStore
 
 CONTRIBUTIONS = "contributions"
 CONTRIBUTION_SCHEMA = "window_start timestamp, user_id string, n bigint, rev decimal(28,2)"
+UPDATES_OUT = "window_start timestamp, user_id string, num_purchases bigint, revenue decimal(28,2)"
+CUMULATIVE_OUT = "window_start timestamp, new_users bigint, users_so_far bigint"
 UPDATE_SCHEMA = ("window_start timestamp, user_id string, num_purchases bigint, "
                  "revenue decimal(28,2), first_seen boolean")
 STATE_SCHEMA = "n bigint, rev decimal(28,2), last_window timestamp"
