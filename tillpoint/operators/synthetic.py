@@ -32,14 +32,19 @@ def intercept(spark: SparkSession, seed: int = 42) -> float:
     return spark.range(1).select(normal(_key(seed, ":b")).alias("b")).first()["b"]
 
 
+ROWS_PER_TASK = 200_000
+
+
 def regression_table(spark: SparkSession, rows: int, dim: int = 100, seed: int = 42) -> DataFrame:
-    """row_id, label, features for row ids 0 .. rows - 1."""
+    """row_id, label, features for row ids 0 .. rows - 1, generated in tasks
+    of about ``ROWS_PER_TASK`` rows."""
     w = true_weights(spark, dim, seed)
     b = intercept(spark, seed)
     rid = F.col("id").cast("string")
     features = F.transform(F.sequence(F.lit(0), F.lit(dim - 1)),
                            lambda j: normal(_key(seed, ":x:", rid, ":", j.cast("string"))))
-    return (spark.range(rows)
+    tasks = max(1, -(-rows // ROWS_PER_TASK))
+    return (spark.range(0, rows, 1, tasks)
             .select(F.col("id").alias("row_id"), features.alias("features"))
             .select("row_id", (dot(literal_vector(w), F.col("features")) + F.lit(b)).alias("label"),
                     "features"))
