@@ -116,3 +116,12 @@ def test_empty_feeds_give_empty_results(spark, tmp_path_factory, job):
              .write.parquet(str(folder / f"{table}.parquet")))
     out = job(spark, str(folder))
     assert out.count() == 0 and len(out.columns) >= 2
+
+
+def test_online_model_kept_in_given_folder(spark, tmp_path):
+    from tillpoint.streaming.batches import BatchStore
+
+    model_dir = str(tmp_path / "model")
+    final = {r.pos: r.weight for r in streams.online_regression_restart(spark, data_dir("sf0.01"), model_dir).collect()}
+    stored = BatchStore(model_dir).read_version(spark, "model").first()["weights"]
+    assert [final[i] for i in range(100)] == list(stored)

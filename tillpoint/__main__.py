@@ -1,16 +1,19 @@
 """Command-line runner: ``python -m tillpoint JOB --input DIR --output DIR
-[--checkpoint DIR] [--master URL]``.
+[--checkpoint DIR] [--model DIR] [--master URL]``.
 
 Runs one job of ``tillpoint.plans`` over the tables in the input folder and
 writes its result to the output folder as Parquet.  Streaming jobs keep their
 checkpoints, staged replays and state under the checkpoint folder (which
 becomes ``spark.checkpoint.dir``); clusters normally configure it already.
+Jobs that keep a model (the online trainer's weight versions, the fitted
+classifiers) store it under ``--model`` when given.
 """
 
 from __future__ import annotations
 
 import argparse
 import importlib
+import inspect
 
 PLAN_MODULES = ["purchases", "windows", "streams", "regression", "catalog", "text"]
 
@@ -30,6 +33,7 @@ def main(argv=None) -> None:
     parser.add_argument("--input", required=True, help="folder holding <table>.parquet")
     parser.add_argument("--output", required=True, help="folder for the result (Parquet)")
     parser.add_argument("--checkpoint", help="shared folder for checkpoints and state")
+    parser.add_argument("--model", help="folder for the job's model, for jobs that keep one")
     parser.add_argument("--master")
     parser.add_argument("--mode", default="errorifexists", help="save mode for the result")
     args = parser.parse_args(argv)
@@ -40,7 +44,13 @@ def main(argv=None) -> None:
     spark = build_session(args.master, f"tillpoint-{args.job}", conf)
     if args.checkpoint and not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(args.checkpoint)
-    find_job(args.job)(spark, args.input).write.mode(args.mode).parquet(args.output)
+    job = find_job(args.job)
+    kwargs = {}
+    if args.model:
+        if "model_dir" not in inspect.signature(job).parameters:
+            raise SystemExit(f"{args.job} keeps no model")
+        kwargs["model_dir"] = args.model
+    job(spark, args.input, **kwargs).write.mode(args.mode).parquet(args.output)
 
 
 if __name__ == "__main__":

@@ -33,13 +33,13 @@ class FeedRun:
     """Folders of one streaming run: staged source, checkpoint and outputs."""
 
     def __init__(self, spark: SparkSession, feed: DataFrame, name: str,
-                 rows_per_batch: int | None = None):
+                 rows_per_batch: int | None = None, out_dir: str | None = None):
         self.spark = spark
         self.feed = feed
         root = scratch_path(spark, name)
         self.source = f"{root}/source"
         self.checkpoint = f"{root}/checkpoint"
-        self.store = BatchStore(f"{root}/out")
+        self.store = BatchStore(out_dir or f"{root}/out")
         self.rows_per_batch = rows_per_batch or ROWS_PER_BATCH
 
     def _files(self, rows: DataFrame) -> int:
@@ -198,8 +198,8 @@ def purchase_stream_user_totals_restart(spark, data_dir):
     return _user_totals(spark, data_dir, restart=True)
 
 
-def _online(spark, data_dir, name, restart=False) -> FeedRun:
-    run = FeedRun(spark, point_feed(spark, data_dir), name)
+def _online(spark, data_dir, name, restart=False, model_dir: str | None = None) -> FeedRun:
+    run = FeedRun(spark, point_feed(spark, data_dir), name, out_dir=model_dir)
 
     def build(stream):
         return rj.online_training_query(stream, run.store)
@@ -225,22 +225,22 @@ def _final_weights(run: FeedRun) -> DataFrame:
             .select("pos", F.coalesce("weight", F.lit(0.0)).alias("weight")))
 
 
-def online_regression_stream_weights(spark, data_dir):
+def online_regression_stream_weights(spark, data_dir, model_dir: str | None = None):
     """Per-window weights from the streaming trainer."""
-    return (_online(spark, data_dir, "online-weights").output("window_weights")
+    return (_online(spark, data_dir, "online-weights", model_dir=model_dir).output("window_weights")
             .select("window_start", F.posexplode("w_after").alias("pos", "weight"))
             .withColumn("pos", F.col("pos").cast("int")))
 
 
-def online_regression_stream_predictions(spark, data_dir):
+def online_regression_stream_predictions(spark, data_dir, model_dir: str | None = None):
     """Each point scored with the weights from before its window's step, by the streaming trainer."""
-    return (_online(spark, data_dir, "online-predictions").output("predictions")
+    return (_online(spark, data_dir, "online-predictions", model_dir=model_dir).output("predictions")
             .select("msg_id", "window_start", "label", "prediction"))
 
 
-def online_regression_restart(spark, data_dir):
+def online_regression_restart(spark, data_dir, model_dir: str | None = None):
     """Final weights of online training stopped at the median window and resumed from stored state."""
-    return _final_weights(_online(spark, data_dir, "online-restart", restart=True))
+    return _final_weights(_online(spark, data_dir, "online-restart", restart=True, model_dir=model_dir))
 
 
 def point_feed_stream_batch_sizes(spark, data_dir):
