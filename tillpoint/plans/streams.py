@@ -86,7 +86,7 @@ class FeedRun:
         return self.store.read_all(self.spark, name, default_schema).drop("batch_id")
 
 
-def _windowed(spark, data_dir, name, handler, resume: bool = True):
+def _windowed(spark, data_dir, name, handler, resume: bool = False):
     """Run a window job over the replayed feed; with ``resume`` it stops once
     the median's window is committed and resumes from its checkpoint."""
     run = FeedRun(spark, purchase_feed(spark, data_dir), name)
