@@ -95,3 +95,31 @@ def test_folder_stream_lines_get_distinct_ids(spark, tmp_path):
              .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
     query.awaitTermination()
     assert len(seen) == 6 and len(set(seen)) == 6
+
+
+def test_tab_separated_lines_against_a_schema(spark):
+    from pyspark.sql.types import IntegerType
+
+    schema = StructType([StructField("name", StringType()), StructField("size", IntegerType())])
+    df = spark.createDataFrame([("a\t1",), ("b\t2\textra",), ("c",), ("d\tx",), ("\t3",)], "value string")
+    out = sorted((r.name, r.size, r.reason) for r in split_columns(df, "\t", schema, on_error="keep").collect())
+    assert out == [("", 3, None), ("a", 1, None), ("b", 2, None), ("c", None, "too_few_fields"),
+                   ("d", None, "bad_value")]
+
+
+def test_whole_files_feed_the_post_parser(spark, tmp_path):
+    from tillpoint.operators.newsgroups import parse_posts
+    from tillpoint.sources.lines import read_whole_files
+
+    # made-up posts laid out as split/newsgroup/doc_id files
+    for group, doc, text in [("sci.space", "1", "Subject: orbit\nLines: 2\n\nburn\nrepeat\n"),
+                             ("rec.autos", "1", "From: a@b.invalid\n\nengine\n")]:
+        folder = tmp_path / "train" / group
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / doc).write_text(text)
+    files = read_whole_files(spark, str(tmp_path / "train" / "*" / "*"))
+    posts = files.select(F.regexp_extract("path", r"(train/[^/]+/[^/]+)$", 1).alias("path"), "raw")
+    rows = {(r.newsgroup, r.doc_id): r for r in parse_posts(posts).collect()}
+    assert rows[("sci.space", "1")].subject == "orbit" and rows[("sci.space", "1")].lines == 2
+    assert rows[("sci.space", "1")].body == "burn\nrepeat\n"
+    assert rows[("rec.autos", "1")].from_addr == "a@b.invalid"
