@@ -42,11 +42,6 @@ def spark_rows(df) -> list[tuple]:
     return [tuple(r) for r in df.collect()]
 
 
-def canon_rows(rows, digits: int = 9) -> list[tuple]:
-    out = [tuple(_canon(v, digits) for v in r) for r in rows]
-    return sorted(out, key=repr)
-
-
 def _close(a, b, rel: float) -> bool:
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
