@@ -70,3 +70,10 @@ def test_cluster_genre_mix_accounts_for_every_item(spark):
     genre_total = sum(r.genre_items for r in mix)
     named = jobs.catalog_genres(spark, path).select(F.size("genre_names").alias("n")).collect()
     assert genre_total == sum(r.n for r in named)
+
+
+def test_lookup_as_map_matches_lookup_rows(spark):
+    path = data_dir("sf0.01")
+    rows = {r.key: r.value for r in jobs.genre_lookup(spark, path).collect()}
+    mapped = jobs.genre_lookup_as_map(spark, path).first()["lookup"]
+    assert mapped == rows and len(rows) > 0
