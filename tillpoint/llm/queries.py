@@ -3,15 +3,34 @@ whole, applies one operator and returns its result, texts reduced to digests."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillpoint.llm import exact_dedup, mixing
+from tillpoint.llm import exact_dedup, mixing, repetition, subwords
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def tokenizer_path(name: str) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def subword_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's token ids and the text decoded from them, as digests."""
+    ranks = subwords.read_ranks(tokenizer_path("byte_bpe_50k.tiktoken"))
+    encoded = _table(spark, data_dir, "documents").select(
+        "doc_id", subwords.encode(F.col("text"), ranks).alias("ids"))
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2(subwords.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the one that stays of its group of equal texts."""
     return exact_dedup.duplicate_groups(spark, _table(spark, data_dir, "documents"))
@@ -21,3 +40,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix by source weights takes."""
     mix = mixing.source_mix(spark, _table(spark, data_dir, "documents"))
     return mix.select("doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def repetition_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repetition measures of every document, and whether the rules keep it."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return repetition.quality_verdicts(docs).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "base_failed", "kept", "longest_repeat", "covered_fraction")
