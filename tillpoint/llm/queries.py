@@ -5,10 +5,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillpoint.llm import exact_dedup, mixing, repetition, subwords
+from tillpoint.llm import exact_dedup, mixing, repetition, subwords, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -48,3 +48,23 @@ def repetition_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return repetition.quality_verdicts(docs).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "longest_repeat", "covered_fraction")
+
+
+def held_out(fold: int, of: int = 5) -> Column:
+    """Whether a document's id puts it into a fold, by CRC-32; null ids count as empty."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % of == fold
+
+
+def toxicity_lexicon(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxicity.Lexicon:
+    """A lexicon learned from the labels outside the held-out fold."""
+    labels = _table(spark, data_dir, "labels").where(~held_out(0))
+    return toxicity.learn(docs, labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity score of every document."""
+    docs = _table(spark, data_dir, "documents")
+    lexicon = toxicity_lexicon(spark, docs, data_dir)
+    scored = docs.select("doc_id", toxicity.score(F.col("text"), lexicon).alias("score"))
+    return scored.select("doc_id", held_out(0).alias("held_out"), "score",
+                         (F.col("score") >= toxicity.TOXIC).cast("int").alias("predicted"))
