@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillpoint.llm import exact_dedup, mixing, repetition, subwords, toxicity
+from tillpoint.llm import exact_dedup, mixing, near_dedup, repetition, subwords, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -68,3 +68,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = docs.select("doc_id", toxicity.score(F.col("text"), lexicon).alias("score"))
     return scored.select("doc_id", held_out(0).alias("held_out"), "score",
                          (F.col("score") >= toxicity.TOXIC).cast("int").alias("predicted"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its near-duplicate group and whether it stays."""
+    return near_dedup.near_duplicate_groups(spark, _table(spark, data_dir, "documents"))
