@@ -161,7 +161,8 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     share = min(1.0, max_docs / max(1, known.count()))
     sample = known.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000))
     training = (docs.select(docs[id_col].alias("id"), F.coalesce(docs[text_col], F.lit("")).alias("text"))
-                .join(sample, "id").select("text", "toxic"))
+                # At most about max_docs ids and labels, so a broadcast holds them.
+                .join(F.broadcast(sample), "id").select("text", "toxic"))
     sizes = {row["toxic"]: row["n"] for row in
              training.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
