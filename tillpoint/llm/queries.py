@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillpoint.llm import exact_dedup, mixing, near_dedup, repetition, subwords, toxicity
+from tillpoint.llm import exact_dedup, mixing, near_dedup, passages, repetition, subwords, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -73,3 +73,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its near-duplicate group and whether it stays."""
     return near_dedup.near_duplicate_groups(spark, _table(spark, data_dir, "documents"))
+
+
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of documents that have a passage of 50 words or more in common."""
+    return passages.shared_passages(spark, _table(spark, data_dir, "documents"))
