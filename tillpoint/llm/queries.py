@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillpoint.llm import exact_dedup, mixing, near_dedup, passages, repetition, subwords, toxicity
+from tillpoint.llm import exact_dedup, licenses, mixing, near_dedup, passages, repetition, subwords, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -78,3 +78,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of documents that have a passage of 50 words or more in common."""
     return passages.shared_passages(spark, _table(spark, data_dir, "documents"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that the documents state."""
+    return licenses.license_notices(spark, _table(spark, data_dir, "documents"))
