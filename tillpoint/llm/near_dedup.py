@@ -128,17 +128,17 @@ def samples(document: np.ndarray, hashes: np.ndarray, weights: np.ndarray, n: in
     if not len(hashes):
         return drawn
     starts = np.flatnonzero(np.diff(document, prepend=-1))
+    sizes = np.diff(starts, append=len(document))
     log_weight = np.log(weights).astype(np.float32)
     for k, factor in enumerate(_FACTORS):
-        entry = ((hashes * factor) >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
-        r, beta = _R[entry], _BETA[entry]
-        t = np.floor(log_weight / r + beta)
-        level = _LOG_C[entry] - r * (t - beta + 1)
-        # The least level wins: it takes the upper half of a number, its shingle the lower.
-        upper = np.clip((level.astype(np.float64) + 512) * (1 << 21), 0, (1 << 32) - 1)
-        lower = _mixed(hashes + t.astype(np.int64).astype(np.uint64) * _MIX) >> np.uint64(32)
-        least = np.minimum.reduceat((upper.astype(np.uint64) << np.uint64(32)) | lower, starts)
-        drawn[document[starts], k] = least & np.uint64(0xFFFFFFFF)
+        entry = ((hashes * factor) >> np.uint64(64 - _TABLE_BITS)).view(np.int64)
+        r = _R.take(entry)
+        t = np.floor(log_weight / r + _BETA.take(entry))
+        level = _LOG_C.take(entry) - r * (t + np.float32(1) - _BETA.take(entry))
+        least = np.flatnonzero(level == np.repeat(np.minimum.reduceat(level, starts), sizes))
+        # Of equal levels in a text the first counts.
+        won = least[np.flatnonzero(np.diff(document[least], prepend=-1))]
+        drawn[document[won], k] = _mixed(hashes[won] + t[won].astype(np.int64).view(np.uint64) * _MIX)
     return drawn
 
 
