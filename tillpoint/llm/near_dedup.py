@@ -6,15 +6,18 @@ sampling draws the same shingle from two such sets with a probability equal to
 their weighted Jaccard similarity.  Documents that agree in all samples of a
 band are candidates, and the similarity of their whole texts decides.
 
-Inside a bucket every text is compared with one of them, its hub.  Texts of one
-bucket that these links leave in different components are compared with each
-other afterwards, so the hubs lose no link.  Equal texts count as one.
+Inside a bucket every text is compared with one of them, the hub, in a few rounds
+with other hubs.  Texts of one bucket that are still in different components are
+compared with each other afterwards, so the hubs lose no link.  Only pairs whose
+samples agree often enough are compared at all.  Equal texts count as one.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -29,6 +32,10 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 # Texts of similarity 0.8 share a bucket with probability 1 - (1 - 0.8**5)**16 = 0.998.
 BANDS, BAND_SAMPLES = 16, 5
+HUB_ROUNDS = 6
+# Four bits of every sample, 16 samples in a long.  Texts of similarity 0.8 differ
+# in 15 of 80 on average, and in more than 28 once in 5,000 pairs.
+SKETCH_LONGS, MAX_UNEQUAL = BANDS * BAND_SAMPLES // 16, 28
 # Counters of documents by shingle hash; their number is fixed, whatever the corpus.
 COUNTER_BITS = 18
 BLOCK_WORDS = 60_000
@@ -132,9 +139,9 @@ def samples(document: np.ndarray, hashes: np.ndarray, weights: np.ndarray, n: in
     log_weight = np.log(weights).astype(np.float32)
     for k, factor in enumerate(_FACTORS):
         entry = ((hashes * factor) >> np.uint64(64 - _TABLE_BITS)).view(np.int64)
-        r = _R.take(entry)
-        t = np.floor(log_weight / r + _BETA.take(entry))
-        level = _LOG_C.take(entry) - r * (t + np.float32(1) - _BETA.take(entry))
+        r, beta = _R[entry], _BETA[entry]
+        t = np.floor(log_weight / r + beta)
+        level = _LOG_C[entry] - r * (t + np.float32(1) - beta)
         least = np.flatnonzero(level == np.repeat(np.minimum.reduceat(level, starts), sizes))
         # Of equal levels in a text the first counts.
         won = least[np.flatnonzero(np.diff(document[least], prepend=-1))]
@@ -142,6 +149,12 @@ def samples(document: np.ndarray, hashes: np.ndarray, weights: np.ndarray, n: in
     return drawn
 
 
+def _sketch(drawn: np.ndarray) -> np.ndarray:
+    """The four lowest bits of all samples, packed into SKETCH_LONGS numbers."""
+    parts = (drawn & np.uint64(15)).reshape(len(drawn), SKETCH_LONGS, 16)
+    return np.bitwise_or.reduce(parts << (np.arange(16, dtype=np.uint64) * np.uint64(4)), axis=2)
+
+
 def _signatures(idf: np.ndarray):
     def signed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -154,7 +167,8 @@ def _signatures(idf: np.ndarray):
                     bands = _mixed(bands + drawn[:, i::BAND_SAMPLES] + np.arange(BANDS, dtype=np.uint64))
                 yield pd.DataFrame({
                     "node": frame["node"].iloc[place:place + len(block)].to_numpy(),
-                    "bands": list(bands.view(np.int64))})
+                    "bands": list(bands.view(np.int64)),
+                    "sketch": list(_sketch(drawn).view(np.int64))})
                 place += len(block)
     return signed
 
@@ -198,33 +212,61 @@ def _node(text: Column) -> Column:
     return F.md5(F.lower(F.btrim(F.coalesce(text, F.lit("")), F.lit(" \t\n\v\f\r"))))
 
 
+def _alike(a: Column, b: Column) -> Column:
+    """Whether two sketches agree in as many samples as similar texts do."""
+    def unequal(n: int) -> Column:
+        bits = F.get(a, F.lit(n)).bitwiseXOR(F.get(b, F.lit(n)))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
+        return F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
+
+    return reduce(add, map(unequal, range(SKETCH_LONGS))) <= MAX_UNEQUAL
+
+
 def _components(spark: SparkSession, rows: DataFrame) -> DataFrame:
     """The component (root) of each node that is similar to another, from rows (node, text)."""
     idf = rarity(spark, rows, "text")
-    signed = rows.mapInPandas(_signatures(idf), "node string, bands array<long>")
-    members = materialise(spark, signed.select("node", F.explode("bands").alias("bucket")), "bands")
-    members = members.distinct()
-    buckets = materialise(spark, members.groupBy("bucket").agg(
-        F.min("node").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "buckets")
-    members = materialise(spark, members.join(buckets, "bucket"), "members")
+    signed = materialise(spark, rows.mapInPandas(
+        _signatures(idf), "node string, bands array<long>, sketch array<long>"), "signatures")
+    members = signed.select("node", "sketch", F.explode("bands").alias("bucket"))
+    shared = (members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+              .where("low != high").select("bucket"))
+    members = materialise(spark, members.join(shared, "bucket").dropDuplicates(["bucket", "node"]),
+                          "members")
     texts = materialise(spark, rows.join(members.select("node").distinct(), "node", "left_semi")
                         .groupBy("node").agg(F.min("text").alias("text")), "candidate-texts")
 
-    hub_pairs = members.where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b"))
-    links = _verified(spark, hub_pairs.distinct(), texts, idf)
-    roots = connected_components(spark, links)
+    links = spark.createDataFrame([], "a string, b string")
+    placed = members.withColumn("root", F.col("node"))
+    for turn in range(HUB_ROUNDS):
+        hub = F.min_by(F.struct("node", "root", "sketch"), F.xxhash64("node", F.lit(turn)))
+        hubs = (placed.groupBy("bucket").agg(hub.alias("hub"), F.min("root").alias("low"),
+                                             F.max("root").alias("high"))
+                .where("low != high").select("bucket", "hub"))
+        pairs = placed.join(hubs, "bucket").where(
+            (F.col("root") != F.col("hub.root")) & _alike(F.col("sketch"), F.col("hub.sketch")))
+        found = _verified(spark, pairs.select(F.least("node", "hub.node").alias("a"),
+                                              F.greatest("node", "hub.node").alias("b")).distinct(),
+                          texts, idf)
+        if found.isEmpty():
+            break
+        links = links.union(found)
+        placed = _placed(spark, members, connected_components(spark, links))
 
-    # Buckets whose texts the hubs did not bring together.
-    placed = members.join(roots, "node", "left").select(
-        "bucket", "hub", "node", F.coalesce("root", "node").alias("root"))
     mixed = (placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"))
              .where("low != high").select("bucket"))
-    apart = materialise(spark, placed.join(mixed, "bucket").where("node != hub"), "apart")
+    apart = placed.join(mixed, "bucket")
     rest = (apart.alias("x").join(apart.alias("y"), "bucket")
-            .where("x.node < y.node and x.root != y.root")
+            .where((F.col("x.node") < F.col("y.node")) & (F.col("x.root") != F.col("y.root"))
+                   & _alike(F.col("x.sketch"), F.col("y.sketch")))
             .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
-    more = _verified(spark, rest, texts, idf)
-    return roots if more.isEmpty() else connected_components(spark, links.union(more))
+    return connected_components(spark, links.union(_verified(spark, rest, texts, idf)))
+
+
+def _placed(spark: SparkSession, members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members of the buckets with the component that they are in so far."""
+    return materialise(spark, members.join(roots, "node", "left").withColumn(
+        "root", F.coalesce("root", "node")), "placed")
 
 
 def _grouped(spark: SparkSession, packed: DataFrame) -> DataFrame:
