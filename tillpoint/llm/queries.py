@@ -8,8 +8,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillpoint.llm import (exact_dedup, licenses, main_text, mixing, near_dedup, passages, repetition,
-                           subwords, toxicity)
+from tillpoint.llm import (exact_dedup, language_model, licenses, main_text, mixing, near_dedup,
+                           passages, repetition, subwords, toxicity)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -91,3 +91,10 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = _table(spark, data_dir, "pages").select(
         "page_id", "url", main_text.main_text(F.col("html")).alias("text"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probabilities of every document, learned from those outside the held-out fold."""
+    ranks = subwords.read_ranks(tokenizer_path("byte_bpe_50k.tiktoken"))
+    return language_model.score_documents(
+        spark, _table(spark, data_dir, "documents"), held_out(1), ranks)
