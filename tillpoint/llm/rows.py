@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillpoint.session import scratch_path
 
 ROW = "row"
+BATCH_ROWS, MAX_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", 1000
 # Words are runs of characters other than space and the five ASCII control spaces.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 SPACE_PATTERN = r"[\x20\x09-\x0D]+"
@@ -39,7 +40,13 @@ def materialise(spark: SparkSession, frame: DataFrame, name: str) -> DataFrame:
     however many later steps read it.
     """
     path = scratch_path(spark, name)
-    frame.write.parquet(path)
+    before = spark.conf.get(BATCH_ROWS)
+    # Texts are long: Python workers get fewer rows at once than Spark's default.
+    spark.conf.set(BATCH_ROWS, str(MAX_BATCH_ROWS))
+    try:
+        frame.write.parquet(path)
+    finally:
+        spark.conf.set(BATCH_ROWS, before)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import base64
 import re
-from functools import cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -46,9 +46,12 @@ class ByteBpe:
                   for token, rank in (line.split() for line in ranks.splitlines() if line)}
         self.pieces = tiktoken.Encoding("pieces", pat_str=SPLIT_PATTERN,
                                         mergeable_ranks=tokens, special_tokens={})
-        # Takes its whole input as one piece.
-        self.single = tiktoken.Encoding("single", pat_str=r"(?s:.+)",
-                                        mergeable_ranks=tokens, special_tokens={})
+
+    @cached_property
+    def single(self) -> tiktoken.Encoding:
+        """Takes its whole input as one piece; only very long spans need it."""
+        return tiktoken.Encoding("single", pat_str=r"(?s:.+)", special_tokens={},
+                                 mergeable_ranks=self.pieces._mergeable_ranks)
 
     def _span(self, text: str) -> list[int]:
         if len(text) <= LONGEST_SPAN:
@@ -94,7 +97,7 @@ def _window(text: str, start: int, middle: int, end: int) -> tuple[int, int]:
     return first, last
 
 
-@cache
+@lru_cache(maxsize=1)
 def _loaded(ranks: bytes) -> ByteBpe:
     return ByteBpe(ranks)
 

@@ -16,7 +16,7 @@ import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import cache
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -236,7 +236,7 @@ def _fit(weights: dict[str, float], found: pd.DataFrame) -> Lexicon:
     return Lexicon(weights, exceptions, float(fit[0]), float(fit[1]))
 
 
-@cache
+@lru_cache(maxsize=1)
 def _prepared(terms: tuple[tuple[str, float], ...], exceptions: tuple[str, ...]):
     lexicon = Lexicon(dict(terms), exceptions)
     return lexicon, lexicon.automaton()
