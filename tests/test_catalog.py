@@ -43,14 +43,17 @@ def test_lookup_rules_on_hand_made_lines(spark):
     assert sorted(bad) == [6, 7]
 
 
-def test_catalog_genres_join_path_matches_map_path(spark, monkeypatch):
+def test_ids_end_where_the_text_ends(spark):
     from tillpoint.operators import catalog as cat
 
-    path = data_dir("sf0.01")
-    via_map = jobs.catalog_genres(spark, path)
-    monkeypatch.setattr(cat, "fits_broadcast", lambda lookup, limit=0: False)
-    via_join = jobs.catalog_genres(spark, path)
-    assert sorted(map(tuple, via_map.collect())) == sorted(map(tuple, via_join.collect()))
+    # made-up catalog lines: an item id followed by CR, a bad flag, a missing flag
+    flags = "|".join(["0"] * 24)
+    lines = spark.createDataFrame(
+        [(1, f"7|a|||u|{flags}"), (2, f"7\r|a|||u|{flags}"), (3, f"8|b|||u|{flags[:-1]}2"),
+         (4, f"9|c|||u|{flags[:-2]}")], "line_no bigint, line string")
+    assert [r.item_id for r in cat.catalog_items(lines).collect()] == [7]
+    found = {(r.line_no, r.reason) for r in cat.catalog_quarantine(lines).collect()}
+    assert found == {(2, "bad_item_id"), (3, "bad_flag"), (4, "wrong_field_count")}
 
 
 def test_clustering_assigns_every_item(spark):
@@ -65,9 +68,9 @@ def test_cluster_genre_mix_accounts_for_every_item(spark):
     path = data_dir("sf0.01")
     mix = jobs.cluster_genre_mix(spark, path, k=4).collect()
     clusters = {r.cluster: r.items for r in mix}
-    assert sum(clusters.values()) <= jobs.catalog_ingest(spark, path).count()
+    assert sum(clusters.values()) == jobs.catalog_ingest(spark, path).count()
     assert all(0.0 < r.share <= 1.0 for r in mix)
-    genre_total = sum(r.genre_items for r in mix)
+    genre_total = sum(r.genre_items for r in mix if r.genre is not None)
     named = jobs.catalog_genres(spark, path).select(F.size("genre_names").alias("n")).collect()
     assert genre_total == sum(r.n for r in named)
 

@@ -70,3 +70,23 @@ def test_lag_quantiles_within_rank_error(spark, folder):
         values = sorted(lags[r.sender])
         assert r.n == len(values)
         assert _rank_ok(values, r.lag_p50, 0.5) and _rank_ok(values, r.lag_p99, 0.99)
+
+
+def test_sketches_on_flat_products_and_an_empty_user(spark):
+    from pyspark.sql import functions as F
+
+    from tillpoint.operators import sketches
+
+    flat = spark.range(50_000).select(F.lit("").alias("user_id"), F.concat(
+        F.lit("p"), F.col("id").cast("string")).alias("product"))
+    assert sketches.approx_top_products(flat).count() == 10
+    assert sketches.approx_unique_users(flat).first()[0] == 1
+
+
+def test_tiny_exponents_parse_at_once(spark):
+    from tillpoint.functions.text import parse_decimal
+
+    texts = ["1e-99999999", "12e-1", "-5E-0001000", "1e-3", "x1e-99999999", "1e-99999999x"]
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_decimal("t").alias("d"))
+    assert {r.t: None if r.d is None else float(r.d) for r in found.collect()} == {
+        "1e-99999999": 0, "12e-1": 1.2, "-5E-0001000": 0, "1e-3": 0, "x1e-99999999": None, "1e-99999999x": None}

@@ -1,12 +1,13 @@
 """Command-line runner: ``python -m tillpoint JOB --input DIR --output DIR
-[--checkpoint DIR] [--model DIR] [--master URL]``.
+[--checkpoint DIR] [--model DIR] [--work DIR] [--master URL]``.
 
 Runs one job of ``tillpoint.plans`` over the tables in the input folder and
 writes its result to the output folder as Parquet.  Streaming jobs keep their
 checkpoints, staged replays and state under the checkpoint folder (which
 becomes ``spark.checkpoint.dir``); clusters normally configure it already.
 Jobs that keep a model (the online trainer's weight versions, the fitted
-classifiers) store it under ``--model`` when given.
+classifiers) store it under ``--model`` when given.  The ``live_*`` jobs read a
+folder that keeps growing; ``--work`` names the folder in which they go on.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import argparse
 import importlib
 import inspect
 
-PLAN_MODULES = ["purchases", "windows", "streams", "regression", "catalog", "text"]
+PLAN_MODULES = ["purchases", "windows", "streams", "regression", "catalog", "text", "live"]
 
 
 def find_job(name: str):
@@ -34,6 +35,7 @@ def main(argv=None) -> None:
     parser.add_argument("--output", required=True, help="folder for the result (Parquet)")
     parser.add_argument("--checkpoint", help="shared folder for checkpoints and state")
     parser.add_argument("--model", help="folder for the job's model, for jobs that keep one")
+    parser.add_argument("--work", help="folder in which a live job keeps its state and results")
     parser.add_argument("--master")
     parser.add_argument("--mode", default="errorifexists", help="save mode for the result")
     args = parser.parse_args(argv)
@@ -50,6 +52,8 @@ def main(argv=None) -> None:
         if "model_dir" not in inspect.signature(job).parameters:
             raise SystemExit(f"{args.job} keeps no model")
         kwargs["model_dir"] = args.model
+    if args.work:
+        kwargs["work_dir"] = args.work
     job(spark, args.input, **kwargs).write.mode(args.mode).parquet(args.output)
 
 

@@ -21,10 +21,15 @@ NUMERIC_PADDING = " \t\r\n"
 
 # A decimal literal: optional sign, digits with an optional fraction (or a
 # bare fraction), and an optional exponent.  ASCII digits only.
-DECIMAL_LITERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_LITERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # A plain decimal integer: optional sign and ASCII digits.
-INTEGER_LITERAL = r"^[+-]?[0-9]+$"
+INTEGER_LITERAL = r"^[+-]?[0-9]+\z"
+
+# A negative exponent of four digits or more: with fewer than a thousand
+# digits before it, the value rounds to zero at any scale.  Building such a
+# decimal would take as many digits as the exponent says.
+VANISHING_EXPONENT = r"[eE]-0*[1-9][0-9]{3,}\z"
 
 
 def col_of(c: str | Column) -> Column:
@@ -55,8 +60,10 @@ def parse_decimal(text: str | Column, precision: int = 18, scale: int = 2) -> Co
     DECIMAL(precision, scale), rounding half away from zero.  NULL when the
     text is not a literal or the value does not fit."""
     stripped = strip_padding(text)
+    type_name = f"decimal({precision},{scale})"
+    vanishes = stripped.rlike(VANISHING_EXPONENT) & (F.length(stripped) < 1000)
     return F.when(is_decimal_literal(stripped),
-                  stripped.try_cast(f"decimal({precision},{scale})"))
+                  F.when(vanishes, F.lit(0).cast(type_name)).otherwise(stripped.try_cast(type_name)))
 
 
 def parse_double(text: str | Column) -> Column:

@@ -15,7 +15,3 @@ def dot(a: Column, b: Column) -> Column:
 
 def literal_vector(values) -> Column:
     return F.array(*[F.lit(float(v)) for v in values])
-
-
-def scale(a: Column, s: Column) -> Column:
-    return F.transform(a, lambda x: x * s)

@@ -12,11 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillpoint.functions.text import field, split_fields
-from tillpoint.operators.lookups import fits_broadcast, lookup_map
 
 GENRE_FLAGS = 24
 CATALOG_FIELDS = 5 + GENRE_FLAGS
-DATE_TEXT = r"^[0-9]{2}-[A-Za-z]{3}-[0-9]{4}$"
+DATE_TEXT = r"^[0-9]{2}-[A-Za-z]{3}-[0-9]{4}\z"
 
 
 def _parse_date(text):
@@ -29,7 +28,7 @@ def classify_catalog_lines(lines: DataFrame) -> DataFrame:
     flags = F.slice(F.col("_f"), 6, GENRE_FLAGS)
     flags_ok = F.forall(flags, lambda x: x.isin("0", "1"))
     item_text = field(F.col("_f"), 0)
-    item_id = F.when(item_text.rlike(r"^[0-9]+$"), item_text.try_cast("bigint"))
+    item_id = F.when(item_text.rlike(r"^[0-9]+\z"), item_text.try_cast("bigint"))
     ids = F.filter(F.transform(flags, lambda x, i: F.when(x == "1", i)), lambda x: x.isNotNull())
     url = field(F.col("_f"), 4)
     return (lines.withColumn("_f", f)
@@ -61,33 +60,29 @@ def catalog_items(lines: DataFrame) -> DataFrame:
                     "_l.url", "_l.genre_ids"))
 
 
+def genre_names(lookup: DataFrame) -> DataFrame:
+    """genre_id and genre_name for the ids that a catalog line can flag.
+
+    At most GENRE_FLAGS rows, however long the lookup, so joins broadcast it."""
+    ids = [str(i) for i in range(GENRE_FLAGS)]
+    return lookup.where(F.col("key").isin(ids)).select(
+        F.col("key").cast("int").alias("genre_id"), F.col("value").alias("genre_name"))
+
+
 def catalog_genres(items: DataFrame, lookup: DataFrame) -> DataFrame:
     """Each item's genre ids decoded to names, in id order; ids missing from
-    the lookup are skipped.  A lookup of checked small size travels as one
-    broadcast map; a large one is joined by key."""
-    if fits_broadcast(lookup):
-        mapped = items.crossJoin(F.broadcast(lookup_map(lookup)))
-        names = F.filter(F.transform("genre_ids",
-                                     lambda i: F.try_element_at("lookup", i.cast("string"))),
-                         lambda x: x.isNotNull())
-        return mapped.select("item_id", "title", names.alias("genre_names"))
-    exploded = items.select("item_id", F.posexplode("genre_ids").alias("_pos", "_id"))
-    named = (exploded.join(lookup, exploded["_id"].cast("string") == lookup["key"])
-             .groupBy("item_id")
-             .agg(F.sort_array(F.collect_list(F.struct("_pos", "value"))).alias("_n")))
-    return (items.join(named, "item_id", "left")
-            .select("item_id", "title",
-                    F.coalesce(F.transform("_n", lambda s: s["value"]),
-                               F.array().cast("array<string>")).alias("genre_names")))
+    the lookup are skipped."""
+    flagged = items.select("item_id", "title", F.explode_outer("genre_ids").alias("genre_id"))
+    named = flagged.join(F.broadcast(genre_names(lookup)), "genre_id", "left")
+    pair = F.when(F.col("genre_name").isNotNull(), F.struct("genre_id", "genre_name"))
+    return (named.groupBy("item_id", "title").agg(F.sort_array(F.collect_list(pair)).alias("_n"))
+            .select("item_id", "title", F.col("_n.genre_name").alias("genre_names")))
 
 
 def genre_item_counts(items: DataFrame, lookup: DataFrame) -> DataFrame:
     counts = (items.select(F.explode("genre_ids").alias("genre_id"))
               .groupBy("genre_id").agg(F.count(F.lit(1)).alias("items")))
-    keyed = lookup.select(F.col("key"), F.col("value").alias("genre_name"))
-    if fits_broadcast(lookup):
-        keyed = F.broadcast(keyed)
-    return (counts.join(keyed, counts["genre_id"].cast("string") == keyed["key"], "left")
+    return (counts.join(F.broadcast(genre_names(lookup)), "genre_id", "left")
             .select("genre_id", "genre_name", "items"))
 
 
@@ -106,9 +101,10 @@ def genre_flag_vectors(items: DataFrame) -> DataFrame:
 
 
 def cluster_genre_mix(clusters: DataFrame, named: DataFrame) -> DataFrame:
-    """cluster, items, genre, genre_items, share: genre counts per cluster."""
+    """cluster, items, genre, genre_items, share: genre counts per cluster.
+    Items without a genre count under a NULL genre."""
     joined = clusters.join(named, "item_id")
-    per_genre = (joined.select("cluster", "item_id", F.explode("genre_names").alias("genre"))
+    per_genre = (joined.select("cluster", "item_id", F.explode_outer("genre_names").alias("genre"))
                  .groupBy("cluster", "genre").agg(F.count(F.lit(1)).alias("genre_items")))
     totals = joined.groupBy("cluster").agg(F.count(F.lit(1)).alias("items"))
     return (per_genre.join(totals, "cluster")

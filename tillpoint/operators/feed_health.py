@@ -11,11 +11,10 @@ from tillpoint.operators.purchases import MONEY, classified, lag_seconds
 
 def redelivery_report(feed: DataFrame) -> DataFrame:
     """Messages delivered more than once, with the number of copies.
-    Copies are identical rows, so any copy supplies sender and arrival."""
-    return (feed.groupBy("msg_id")
-            .agg(F.any_value("sender").alias("sender"),
-                 F.any_value("received_at").alias("received_at"),
-                 F.count(F.lit(1)).alias("copies"))
+    Copies are identical rows, so sender and arrival can be keys too, which
+    keeps this a hash aggregation."""
+    return (feed.groupBy("msg_id", "sender", "received_at")
+            .agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1))
 
 

@@ -14,10 +14,6 @@ from pyspark.sql import functions as F
 
 from tillpoint.functions.text import field, split_fields
 
-# A lookup larger than this is joined with a shuffle instead of being
-# broadcast to every task as a map.
-MAX_BROADCAST_LOOKUP_ROWS = 100_000
-
 
 def first_line(lines: DataFrame, order_col: str = "line_no") -> DataFrame:
     return lines.orderBy(order_col).limit(1).select("line")
@@ -54,8 +50,3 @@ def build_lookup(pairs: DataFrame) -> DataFrame:
 def lookup_map(lookup: DataFrame) -> DataFrame:
     """The lookup as a one-row ``MAP<STRING,STRING>`` column ``lookup``."""
     return lookup.agg(F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias("lookup"))
-
-
-def fits_broadcast(lookup: DataFrame, limit: int = MAX_BROADCAST_LOOKUP_ROWS) -> bool:
-    """True when the lookup has at most ``limit`` rows (counted, not assumed)."""
-    return lookup.limit(limit + 1).count() <= limit

@@ -16,7 +16,7 @@ from tillpoint.functions.text import strip_padding
 
 # continuation line -> " " + its trimmed text (the lookahead keeps the next
 # line's newline so consecutive continuations all unfold)
-_CONTINUATION = r"\n[ \t\r]+([^\n]*?)[ \t\r]*(?=\n|$)"
+_CONTINUATION = r"\n[ \t][ \t\r]*([^\n]*?)[ \t\r]*(?=\n|\z)"
 
 
 def _header(lines, name: str):
@@ -44,7 +44,7 @@ def parse_posts(posts: DataFrame) -> DataFrame:
                     _header(F.col("_h"), "from").alias("from_addr"),
                     _header(F.col("_h"), "subject").alias("subject"),
                     _header(F.col("_h"), "organization").alias("organization"),
-                    F.when(lines_value.rlike(r"^[0-9]+$"), lines_value.try_cast("int")).alias("lines"),
+                    F.when(lines_value.rlike(r"^[0-9]+\z"), lines_value.try_cast("int")).alias("lines"),
                     body.alias("body")))
 
 

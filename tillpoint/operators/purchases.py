@@ -62,15 +62,16 @@ def classified(feed: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     return parse_purchase_lines(deliveries(feed, also=also))
 
 
-def purchases(feed: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+def purchases(feed: DataFrame, texts: tuple[str, ...] = ("user_id", "product")) -> DataFrame:
     """The typed purchases table: one row per valid delivery.
 
-    Columns: msg_id, received_at, sender, sent_at, user_id, product, price.
-    Reports that use a string column such as ``sender`` name it in ``also``
-    so the dedup stays hash-based."""
-    keep = [c for c in ("msg_id", "received_at", "sender", "sent_at") if c in feed.columns]
-    return (classified(feed, also=also).where(F.col("reason").isNull())
-            .select(*keep, "user_id", "product", "price"))
+    Columns: msg_id, received_at, sent_at, price and the named texts (of
+    user_id, product and sender).  Lines are parsed before the copies go, so the
+    shuffle carries only what a report uses: the texts as keys, which keeps the
+    dedup a hash aggregation, and fixed-width columns that Catalyst prunes."""
+    keep = [c for c in ("msg_id", "received_at", "sent_at") if c in feed.columns]
+    return (parse_purchase_lines(feed).where(F.col("reason").isNull())
+            .select(*keep, "price", *texts).dropDuplicates(["msg_id", *texts]))
 
 
 def quarantine(feed: DataFrame) -> DataFrame:

@@ -126,17 +126,21 @@ def _partial_stats(batches):
         yield pd.DataFrame({"_key": keys, "n": ns, "g": gs, "h": hs})
 
 
-def sufficient_stats(points_df: DataFrame, key: Column) -> DataFrame:
+def sufficient_stats(points_df: DataFrame, key: Column, gather: bool = False) -> DataFrame:
     """Per key: n, G = sum x x^T (row-major d*d) and h = sum y x.
 
     Each Arrow batch contributes one partial per key (BLAS products in
     numpy); partials are summed by a JVM vector aggregate after a shuffle on
-    the key, so a hot key costs one partial per batch, not one row per point."""
+    the key, so a hot key costs one partial per batch, not one row per point.
+    With many keys a partial outweighs its points; ``gather`` then brings the
+    points of a key together first, which leaves about one partial per key."""
     from pyspark.ml.functions import array_to_vector, vector_to_array
     from pyspark.ml.stat import Summarizer
 
-    partial = (points_df.select(key.cast("bigint").alias("_key"), "label", "features")
-               .mapInPandas(_partial_stats, STATS_SCHEMA))
+    keyed = points_df.select(key.cast("bigint").alias("_key"), "label", "features")
+    if gather:
+        keyed = keyed.repartition("_key").sortWithinPartitions("_key")
+    partial = keyed.mapInPandas(_partial_stats, STATS_SCHEMA)
     return (partial.groupBy("_key")
             .agg(F.sum("n").alias("n"),
                  vector_to_array(Summarizer.sum(array_to_vector("g"))).alias("g"),
@@ -280,7 +284,7 @@ def online_window_weights(points_df: DataFrame, window_col: str = "window_start"
                           dim: int = FEATURES, step: float = STEP_SIZE, initial=None) -> DataFrame:
     """One step per arrival window: window_start, n_points, w_before, w_after.
     Chunks are arrival hours, groups arrival days."""
-    stats = sufficient_stats(points_df, window_key(F.col(window_col)))
+    stats = sufficient_stats(points_df, window_key(F.col(window_col)), gather=True)
     key = F.col("_key")
     out = online_weights(stats, F.floor(key / HOUR_MICROS), F.floor(key / DAY_MICROS),
                          dim, step, initial)

@@ -5,41 +5,35 @@ memory per task is fixed by the sketch size, not by the data:
 
 * distinct users: HyperLogLog (``hll_sketch_agg``), idempotent under the
   feed's redelivered copies;
-* heavy products: a frequent-items sketch (``approx_top_k``) whose count
-  error is bounded by a fraction of the number of purchases;
 * quantiles: Greenwald-Khanna summaries (``percentile_approx``).
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillpoint.operators.purchases import top_products
+
 HLL_LG_K = 16  # 65,536 buckets: relative standard error about 0.4%
 
 
+def sketched(text: str) -> Column:
+    """A text as the HyperLogLog sketch takes it; the sketch skips empty ones."""
+    return F.concat(F.lit("="), F.col(text))
+
+
 def approx_unique_users(p: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
-    sketch = F.hll_sketch_agg("user_id", lg_k)
+    sketch = F.hll_sketch_agg(sketched("user_id"), lg_k)
     return p.agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("bigint")
                  .alias("approx_unique_users"))
 
 
-def items_tracked(error_fraction: float) -> int:
-    """Map size of the frequent-items sketch for a count error of at most
-    ``error_fraction`` of the total count (the sketch guarantees about
-    3.5 / map size), rounded up to a power of two."""
-    needed = 3.5 / error_fraction / 0.75
-    return 1 << math.ceil(math.log2(needed))
-
-
-def approx_top_products(p: DataFrame, k: int = 10, error_fraction: float = 0.001) -> DataFrame:
-    top = F.expr(f"approx_top_k(product, {int(k)}, {items_tracked(error_fraction)})")
-    return (p.agg(top.alias("_top"))
-            .select(F.explode("_top").alias("_t"))
-            .select(F.col("_t.item").alias("product"),
-                    F.col("_t.count").cast("bigint").alias("est_purchases")))
+def approx_top_products(p: DataFrame, k: int = 10) -> DataFrame:
+    """The k most purchased products.  A frequent-items sketch returns nothing
+    when all products sell alike, so products are counted, partly before the
+    shuffle, and only the k best of each task are compared."""
+    return top_products(p, k).select("product", F.col("purchases").alias("est_purchases"))
 
 
 PRICE_QUANTILES = [0.01, 0.25, 0.5, 0.75, 0.99]

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tillpoint.functions.timing import hour_start, utc_date, window_start
 from tillpoint.operators.purchases import MONEY, classified
+from tillpoint.operators.sketches import sketched
 
 WINDOW_SECONDS = 10
 
@@ -201,5 +202,5 @@ def hourly_approx_users(p: DataFrame, lg_k: int = 16) -> DataFrame:
     counts are near exact in the sketch's list mode)."""
     return (p.groupBy(hour_start("received_at").alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("num_purchases"),
-                 F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("bigint")
+                 F.hll_sketch_estimate(F.hll_sketch_agg(sketched("user_id"), lg_k)).cast("bigint")
                  .alias("approx_unique_users")))

@@ -8,13 +8,15 @@ from tillpoint.operators import feed_health, purchases as ops, sketches
 from tillpoint.sources.tables import purchase_feed
 
 
-def _purchases(spark: SparkSession, data_dir: str, also: tuple[str, ...] = ()) -> DataFrame:
-    return ops.purchases(purchase_feed(spark, data_dir), also)
+def _purchases(spark: SparkSession, data_dir: str,
+               texts: tuple[str, ...] = ("user_id", "product")) -> DataFrame:
+    return ops.purchases(purchase_feed(spark, data_dir), texts)
 
 
 def purchase_feed_ingest(spark, data_dir):
     """Typed purchases, one row per valid delivery."""
-    return _purchases(spark, data_dir, ("sender",))
+    return _purchases(spark, data_dir, ("sender", "user_id", "product")).select(
+        "msg_id", "received_at", "sender", "sent_at", "user_id", "product", "price")
 
 
 def purchase_quarantine(spark, data_dir):
@@ -29,57 +31,57 @@ def purchase_report(spark, data_dir):
 
 def purchase_count(spark, data_dir):
     """Number of purchases (valid deliveries; copies of a message count once)."""
-    return ops.purchase_count(_purchases(spark, data_dir))
+    return ops.purchase_count(_purchases(spark, data_dir, ()))
 
 
 def distinct_users(spark, data_dir):
     """Every user id (exact text) with at least one purchase."""
-    return ops.distinct_users(_purchases(spark, data_dir))
+    return ops.distinct_users(_purchases(spark, data_dir, ("user_id",)))
 
 
 def unique_users(spark, data_dir):
     """Exact number of distinct purchasing users."""
-    return ops.unique_users(_purchases(spark, data_dir))
+    return ops.unique_users(_purchases(spark, data_dir, ("user_id",)))
 
 
 def total_revenue(spark, data_dir):
     """Exact decimal sum of all prices, refunds included."""
-    return ops.total_revenue(_purchases(spark, data_dir))
+    return ops.total_revenue(_purchases(spark, data_dir, ()))
 
 
 def product_counts(spark, data_dir):
     """Purchases per product."""
-    return ops.product_counts(_purchases(spark, data_dir))
+    return ops.product_counts(_purchases(spark, data_dir, ("product",)))
 
 
 def product_ranking(spark, data_dir):
     """All products numbered by purchases, most first, ties to the smaller name."""
-    return ops.product_ranking(_purchases(spark, data_dir))
+    return ops.product_ranking(_purchases(spark, data_dir, ("product",)))
 
 
 def top_product(spark, data_dir):
     """The most purchased product and its count (no row without purchases)."""
-    return ops.top_product(_purchases(spark, data_dir))
+    return ops.top_product(_purchases(spark, data_dir, ("product",)))
 
 
 def top_products_k(spark, data_dir, k: int = 10):
     """The k most purchased products, numbered 1..k."""
-    return ops.top_products(_purchases(spark, data_dir), k)
+    return ops.top_products(_purchases(spark, data_dir, ("product",)), k)
 
 
 def product_revenue(spark, data_dir):
     """Purchases and exact revenue per product."""
-    return ops.product_revenue(_purchases(spark, data_dir))
+    return ops.product_revenue(_purchases(spark, data_dir, ("product",)))
 
 
 def user_revenue_top(spark, data_dir, k: int = 100):
     """The k users with the highest revenue, numbered, with purchase counts."""
-    return ops.user_revenue_top(_purchases(spark, data_dir), k)
+    return ops.user_revenue_top(_purchases(spark, data_dir, ("user_id",)), k)
 
 
 def product_price_stats(spark, data_dir):
     """Lowest, highest and mean price per product."""
-    return ops.product_price_stats(_purchases(spark, data_dir))
+    return ops.product_price_stats(_purchases(spark, data_dir, ("product",)))
 
 
 def repeat_product_buyers(spark, data_dir):
@@ -94,12 +96,12 @@ def user_first_last_purchase(spark, data_dir):
 
 def refund_report(spark, data_dir):
     """Products with refunds: refund count and sum, and non-negative sales."""
-    return ops.refund_report(_purchases(spark, data_dir))
+    return ops.refund_report(_purchases(spark, data_dir, ("product",)))
 
 
 def hourly_purchase_report(spark, data_dir):
     """Purchases, unique users and revenue per arrival hour (UTC)."""
-    return ops.hourly_purchase_report(_purchases(spark, data_dir))
+    return ops.hourly_purchase_report(_purchases(spark, data_dir, ("user_id",)))
 
 
 def late_arrivals(spark, data_dir):
@@ -109,17 +111,17 @@ def late_arrivals(spark, data_dir):
 
 def event_time_daily_report(spark, data_dir):
     """Daily report by the sender clock, with purchases later than one hour past the day counted apart."""
-    return ops.event_time_daily_report(_purchases(spark, data_dir))
+    return ops.event_time_daily_report(_purchases(spark, data_dir, ("user_id",)))
 
 
 def product_name_variants(spark, data_dir):
     """Product names that differ only in Unicode normalisation form."""
-    return ops.product_name_variants(_purchases(spark, data_dir))
+    return ops.product_name_variants(_purchases(spark, data_dir, ("product",)))
 
 
 def user_case_collisions(spark, data_dir):
     """User ids that differ only in case or surrounding white space."""
-    return ops.user_case_collisions(_purchases(spark, data_dir))
+    return ops.user_case_collisions(_purchases(spark, data_dir, ("user_id",)))
 
 
 def redelivery_report(spark, data_dir):
@@ -144,14 +146,14 @@ def arrival_lag_quantiles(spark, data_dir):
 
 def approx_unique_users(spark, data_dir):
     """HyperLogLog estimate of distinct purchasing users."""
-    return sketches.approx_unique_users(_purchases(spark, data_dir))
+    return sketches.approx_unique_users(_purchases(spark, data_dir, ("user_id",)))
 
 
-def approx_top_products(spark, data_dir, k: int = 10, error_fraction: float = 0.001):
-    """The k most purchased products from a frequent-items sketch."""
-    return sketches.approx_top_products(_purchases(spark, data_dir), k, error_fraction)
+def approx_top_products(spark, data_dir, k: int = 10):
+    """The k most purchased products with their counts."""
+    return sketches.approx_top_products(_purchases(spark, data_dir, ("product",)), k)
 
 
 def approx_price_quantiles(spark, data_dir):
     """Approximate price quantiles (1%, 25%, 50%, 75%, 99%)."""
-    return sketches.approx_price_quantiles(_purchases(spark, data_dir))
+    return sketches.approx_price_quantiles(_purchases(spark, data_dir, ()))

@@ -4,6 +4,8 @@ classifiers.  Fitted models are saved under the session's checkpoint root
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,15 +30,24 @@ def page_category_label_rates(spark, data_dir):
     return pg.category_label_rates(page_train_ingest(spark, data_dir))
 
 
+def _save(spark, model, model_dir: str | None, name: str) -> None:
+    """Save a fitted model as a new version in its folder; earlier ones stay."""
+    root = model_dir or scratch_path(spark, name)
+    model.write().save(f"{root}/version={time.time_ns()}")
+
+
 def page_classifier(spark, data_dir, model_dir: str | None = None) -> DataFrame:
     """Fit on labelled rows with urlid mod 5 != 0, score those with
     urlid mod 5 = 0: line_no, urlid, label, probability, prediction."""
     from pyspark.ml.functions import vector_to_array
 
-    rows = pg.prepare_for_model(page_train_ingest(spark, data_dir).where(F.col("label").isNotNull()))
+    labelled = page_train_ingest(spark, data_dir).where(F.col("label").isNotNull())
+    columns = ["line_no", "urlid", "label", "label_d", "text", *pg.NUMERIC_FEATURES]
+    # Every stage of the pipeline is fitted on these rows, so they are parsed once.
+    rows = pg.prepare_for_model(labelled).select(*columns).persist()
     held_out = F.pmod(F.col("urlid"), F.lit(5)) == 0
     model = pg.page_classifier_pipeline().fit(rows.where(~held_out))
-    model.write().save(model_dir or scratch_path(spark, "page-classifier"))
+    _save(spark, model, model_dir, "page-classifier")
     scored = model.transform(rows.where(held_out))
     p1 = vector_to_array("probability")[1]
     return scored.select("line_no", "urlid", "label", p1.alias("probability"),
@@ -67,8 +78,9 @@ def newsgroup_classifier(spark, data_dir, model_dir: str | None = None) -> DataF
     """Fit on the train split (subject + body), label the test split:
     newsgroup, doc_id, predicted."""
     parsed = ng.with_text(newsgroup_ingest(spark, data_dir))
+    parsed = parsed.select("split", "newsgroup", "doc_id", "text").persist()
     model = ng.classifier_pipeline().fit(parsed.where(F.col("split") == "train"))
-    model.write().save(model_dir or scratch_path(spark, "newsgroup-classifier"))
+    _save(spark, model, model_dir, "newsgroup-classifier")
     labels = model.stages[0].labels
     names = F.array(*[F.lit(x) for x in labels])
     scored = model.transform(parsed.where(F.col("split") == "test"))

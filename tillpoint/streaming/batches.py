@@ -8,7 +8,7 @@ job's handler.  At the end of a bounded input, ``flush`` hands over the
 last held window.
 
 Everything a batch writes is a Parquet partition ``batch_id=<id>``
-overwritten as a whole (dynamic partition overwrite), and every read of
+overwritten as a whole, and every read of
 earlier state takes the newest version below the current id.  A retried
 micro-batch therefore rewrites exactly its own outputs and never applies its
 rows twice.
@@ -58,10 +58,11 @@ class BatchStore:
     SCHEMA_FILE = "_schema.json"
 
     def write(self, df: DataFrame, name: str, batch_id: int) -> None:
-        out = df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self.path(name)))
-        self._keep_schema(df.sparkSession, name, out.schema)
+        """Write a version in a folder of its own, so that an empty one exists too
+        and hides the version before it."""
+        df.write.mode("overwrite").parquet(f"{self.path(name)}/batch_id={int(batch_id)}")
+        self._keep_schema(df.sparkSession, name, df.withColumn(
+            "batch_id", F.lit(int(batch_id)).cast("bigint")).schema)
 
     def _keep_schema(self, spark: SparkSession, name: str, schema: StructType) -> None:
         """Record the output's schema once, so an output that never received

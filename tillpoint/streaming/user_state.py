@@ -8,9 +8,10 @@ of the feed.
 
 Stage 2 (``running_totals_query``) streams those rows, groups them by user
 and applies them with ``applyInPandasWithState``: the state store keeps each
-user's totals and the last window applied, so only users seen in a
-micro-batch are touched and a contribution replayed after a stage-1 retry
-is skipped.  For every contribution it emits the user's totals after that
+user's totals and the last stage-1 batch applied, so only users seen in a
+micro-batch are touched.  A contribution replayed after a stage-1 retry comes
+with the batch id that was applied before and is skipped; one of a late window
+comes with a new id and counts.  For every contribution it emits the user's totals after that
 window, and whether the user was new.  Its ``foreachBatch`` writes those
 updates and the running count of distinct users per window, carrying one
 counter version per micro-batch.
@@ -34,7 +35,7 @@ UPDATES_OUT = "window_start timestamp, user_id string, num_purchases bigint, rev
 CUMULATIVE_OUT = "window_start timestamp, new_users bigint, users_so_far bigint"
 UPDATE_SCHEMA = ("window_start timestamp, user_id string, num_purchases bigint, "
                  "revenue decimal(28,2), first_seen boolean")
-STATE_SCHEMA = "n bigint, rev decimal(28,2), last_window timestamp"
+STATE_SCHEMA = "n bigint, rev decimal(28,2), last_batch bigint"
 
 
 def contributions_handler(rows: DataFrame, batch_id: int, store: BatchStore) -> None:
@@ -46,28 +47,27 @@ def contributions_handler(rows: DataFrame, batch_id: int, store: BatchStore) ->
 
 
 def apply_contributions(key, batches, state):
-    """Per user: add contributions newer than the last applied window, in
-    window order; emit the totals after each."""
+    """Per user: add the contributions of batches not applied yet, in window
+    order; emit the totals after each."""
     if state.exists:
         n, rev, last = state.get
         rev = decimal.Decimal(rev)
     else:
-        n, rev, last = 0, decimal.Decimal(0), None
+        n, rev, last = 0, decimal.Decimal(0), -1
     first = not state.exists
     parts = [pdf for pdf in batches if not pdf.empty]
     rows = pd.concat(parts).sort_values("window_start") if parts else None
     out = []
     if rows is not None:
+        rows = rows[rows["batch_id"] > last]
         for window, dn, drev in zip(rows["window_start"], rows["n"], rows["rev"]):
-            if last is not None and window <= last:
-                continue
             n += int(dn)
             rev += decimal.Decimal(drev)
-            last = window
             out.append((window, key[0], n, rev, first))
             first = False
-    if last is not None:
-        state.update((n, rev, last))
+        if len(rows):
+            last = int(rows["batch_id"].max())
+    state.update((n, rev, last))
     yield pd.DataFrame(out, columns=["window_start", "user_id", "num_purchases", "revenue", "first_seen"])
 
 
@@ -109,8 +109,8 @@ def _write_updates(out: BatchStore):
 
 def running_totals_query(spark: SparkSession, contributions: BatchStore, out: BatchStore):
     """Stage 2 writer over the contribution files of ``contributions``."""
-    stream = (spark.readStream.schema(CONTRIBUTION_SCHEMA)
-              .parquet(f"{contributions.path(CONTRIBUTIONS)}/batch_id=*/"))
+    stream = (spark.readStream.schema(f"{CONTRIBUTION_SCHEMA}, batch_id bigint")
+              .parquet(contributions.path(CONTRIBUTIONS)))
     applied = stream.groupBy("user_id").applyInPandasWithState(
         apply_contributions, UPDATE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     return applied.writeStream.outputMode("append").foreachBatch(_write_updates(out))
