@@ -121,13 +121,22 @@ def license_notices(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id"
     # The templates are a fixed list, so a broadcast holds them.
     near = seeded.join(F.broadcast(known), F.arrays_overlap("hashes", "seeds"))
     step = F.greatest(F.lit(1), F.floor(F.col("length") / STEP).cast("int"))
-    windows = near.select("*", F.explode(F.sequence(F.lit(0), F.size("hashes") - 1, step)).alias("start"))
-    window = F.slice("hashes", F.col("start") + 1, F.col("length"))
-    agreeing = [_minimum(window, b) == F.get("keys", F.lit(b)) for b in range(BANDS)]
-    candidates = windows.where(reduce(or_, agreeing))
-    begin = F.greatest(F.lit(1), F.col("start") + 1 - step)
-    around = F.slice("words", begin, F.col("length") + 2 * step + SHINGLE_WORDS - 1)
-    found = F.size(F.array_intersect(_shingled(around, _phrase), F.col("notice"))) / F.size("notice")
+
+    def agrees(start: Column) -> Column:
+        window = F.slice("hashes", start + 1, F.col("length"))
+        return reduce(or_, [_minimum(window, b) == F.get("keys", F.lit(b)) for b in range(BANDS)])
+
+    def surroundings(start: Column) -> Column:
+        begin = F.greatest(F.lit(1), start + 1 - step)
+        return F.struct(start.alias("start"), F.slice(
+            "words", begin, F.col("length") + 2 * step + SHINGLE_WORDS - 1).alias("around"))
+
+    # Windows are compared inside their row: only candidates become rows, each with
+    # no more of the text than lies around it.
+    windows = F.filter(F.sequence(F.lit(0), F.size("hashes") - 1, step), agrees)
+    candidates = near.select("id", "version", "license", "notice",
+                             F.inline(F.transform(windows, surroundings)))
+    found = F.size(F.array_intersect(_shingled(F.col("around"), _phrase), F.col("notice"))) / F.size("notice")
     return (candidates.withColumn("containment", found).where(F.col("containment") >= MIN_CONTAINMENT)
             .groupBy("id", "version", "license")
             .agg(F.max("containment").alias("containment"), F.min("start").alias("first_word"))
