@@ -94,3 +94,22 @@ def test_license_notices(spark, table):
             (3, apache), (4, prose(4, 33) + " " + edited), (5, "The MIT license is short."), *ODD_ROWS[5:]]
     found = {(r.doc_id, r.license) for r in licenses.license_notices(spark, table(rows)).collect()}
     assert found == {(1, "MIT"), (3, "Apache-2.0"), (4, "Apache-2.0")}
+
+
+def test_related_licenses_keep_their_own_names(spark, table):
+    gnu = ("This program is free software{0} you can redistribute it and/or modify it under the terms of the "
+           "GNU {1}General Public License as published by the Free Software Foundation{2} either version {3} "
+           "of the License, or (at your option) any later version.")
+    common = "This work is licensed under a Creative Commons {} International License."
+    stated = {"GPL-2.0": gnu.format(";", "", ";", 2), "GPL-3.0": gnu.format(":", "", ",", 3),
+              "LGPL-2.1": gnu.format(";", "Lesser ", ";", 2.1), "LGPL-3.0": gnu.format(":", "Lesser ", ",", 3),
+              "AGPL-3.0": gnu.format(":", "Affero ", ",", 3), "CC-BY-4.0": common.format("Attribution 4.0"),
+              "CC-BY-SA-4.0": common.format("Attribution-ShareAlike 4.0"),
+              "CC-BY-NC-4.0": common.format("Attribution-NonCommercial 4.0"),
+              "CC-BY-NC-ND-4.0": common.format("Attribution-NonCommercial-NoDerivatives 4.0"),
+              None: common.format("Attribution 3.0")}
+    rows = [(i, f"{prose(i, 40)} {text} {prose(-i, 30)}") for i, text in enumerate(stated.values())]
+    both = f"{stated['GPL-2.0']} {prose(90, 5)} {stated['CC-BY-4.0']}"
+    found = {(r.doc_id, r.license) for r in
+             licenses.license_notices(spark, table([*rows, (99, both)])).collect()}
+    assert found == {*[(i, name) for i, name in enumerate(stated) if name], (99, "GPL-2.0"), (99, "CC-BY-4.0")}
