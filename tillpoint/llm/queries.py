@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillpoint.llm import (exact_dedup, language_model, licenses, main_text, mixing, near_dedup,
-                           passages, repetition, subwords, toxicity)
+                           passages, quality, repetition, subwords, toxicity)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -71,6 +71,15 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
                          (F.col("score") >= toxicity.TOXIC).cast("int").alias("predicted"))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality score of every document, learned from the labels outside the held-out fold."""
+    docs = _table(spark, data_dir, "documents")
+    trees = quality.learn(docs, _table(spark, data_dir, "labels").where(~held_out(2, of=4)))
+    scored = quality.quality_scores(docs.select("doc_id", "text"), trees)
+    return scored.select("doc_id", held_out(2, of=4).alias("held_out"), "score",
+                         F.col("good").cast("int").alias("predicted"))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its near-duplicate group and whether it stays."""
     return near_dedup.near_duplicate_groups(spark, _table(spark, data_dir, "documents"))
