@@ -14,7 +14,7 @@ user: a hot user holds at most one aggregated row per window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillpoint.functions.timing import hour_start, utc_date, window_start
@@ -77,6 +77,61 @@ def window_report(rows: DataFrame) -> DataFrame:
     return totals.join(top, "window_start", "left")
 
 
+def running_report(p: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """For each window with purchases, the purchase report over it and all windows
+    before it.
+
+    ``earlier`` holds purchases from before these as sums (n, revenue) by user
+    (product is NULL) and by product (user_id is NULL).
+
+    A product's purchases so far only grow, so the most purchased one after a
+    window has the largest count reached in any window up to it; every window
+    contributes its best product, and a running minimum over these finds it."""
+    totals = p.groupBy("window_start").agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("rev"))
+    first = p.groupBy("user_id").agg(F.min("window_start").alias("window_start"))
+    running = Window.partitionBy("product").orderBy("window_start")
+    counts = window_product_counts(p).withColumn("so_far", F.sum("purchases").over(running))
+    if earlier is not None:
+        by_user, by_product = earlier.where("user_id is not null"), earlier.where("product is not null")
+        by_product = by_product.groupBy("product").agg(F.sum("n").alias("before"))
+        users = by_user.select("user_id").distinct()
+        first = first.join(users, "user_id", "left_anti")
+        counts = (counts.join(by_product, "product", "left")
+                  .withColumn("so_far", F.col("so_far") + F.coalesce("before", F.lit(0))))
+    best = F.min(F.struct((-F.col("so_far")).alias("minus"), "product")).alias("best")
+    rows = (totals.join(first.groupBy("window_start").agg(F.count(F.lit(1)).alias("users")),
+                        "window_start", "left")
+            .join(counts.groupBy("window_start").agg(best), "window_start")
+            .select(utc_date("window_start").alias("day"), "window_start", "n",
+                    F.coalesce("users", F.lit(0)).alias("users"), "rev", "best"))
+    sums = [F.sum("n").alias("n0"), F.sum("users").alias("users0"), F.sum("rev").alias("rev0"),
+            F.min("best").alias("best0")]
+    days = rows.groupBy("day").agg(*sums)
+    if earlier is not None:
+        # One row without a day, which comes before all days.
+        before = (by_user.agg(F.sum("n").alias("n0"), F.sum("revenue").alias("rev0"))
+                  .join(users.agg(F.count(F.lit(1)).alias("users0")), F.lit(True))
+                  .join(by_product.withColumnRenamed("before", "so_far").agg(best.alias("best0")), F.lit(True))
+                  .withColumn("day", F.lit(None).cast("date")))
+        days = days.unionByName(before)
+    # One row a day is left: a window over all of them is small.
+    until = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = days.select("day", *[F.sum(c).over(until).alias(c) for c in ("n0", "users0", "rev0")],
+                          F.min("best0").over(until).alias("best0"))
+    so_far = Window.partitionBy("day").orderBy("window_start")
+
+    def total(name: str) -> Column:
+        return F.sum(name).over(so_far) + F.coalesce(F.col(f"{name}0"), F.lit(0))
+
+    return (rows.join(offsets, "day")
+            .select("window_start", total("n").alias("num_purchases"), total("users").alias("unique_users"),
+                    total("rev").cast(MONEY).alias("total_revenue"),
+                    F.least(F.min("best").over(so_far), F.col("best0")).alias("top"))
+            .select("window_start", "num_purchases", "unique_users", "total_revenue",
+                    F.col("top.product").alias("top_product"),
+                    (-F.col("top.minus")).alias("top_product_purchases")))
+
+
 def window_head(p: DataFrame, n: int = 10) -> DataFrame:
     """The n purchases with the smallest msg_id in each window."""
     order = Window.partitionBy("window_start").orderBy("msg_id")

@@ -21,9 +21,10 @@ from tillpoint.functions.timing import window_start
 from tillpoint.session import scratch_path
 from tillpoint.sources.replay import replay_stream, stage_replay
 from tillpoint.sources.tables import point_feed, purchase_feed
+from tillpoint.streaming import arrivals
 from tillpoint.streaming import purchase_jobs as pj
 from tillpoint.streaming import regression_jobs as rj
-from tillpoint.streaming.batches import BatchStore, run_available
+from tillpoint.streaming.batches import BatchStore, path_exists, run_available
 
 
 ROWS_PER_BATCH = 2_000_000
@@ -170,21 +171,32 @@ def purchase_stream_cumulative_users(spark, data_dir):
 def approx_unique_users_per_hour(spark, data_dir):
     """Per arrival hour: exact purchases and a HyperLogLog estimate of users,
     from a streaming aggregation whose sketches live in the state store."""
-    run = FeedRun(spark, purchase_feed(spark, data_dir), "hourly-users")
-    run.run(lambda stream: (pj.hourly_users_query(stream, run.store), None))
+    run = _stored_run(spark, data_dir, "hourly-users", pj.hourly_users_query)
     return pj.latest_per_key(run.store, spark, "hourly_users", "hour_start")
 
 
-def _user_totals(spark, data_dir, restart: bool):
-    run = FeedRun(spark, purchase_feed(spark, data_dir), "user-totals")
+def _stored_run(spark, data_dir, name: str, query, restart: bool = False) -> FeedRun:
+    """Store each message of the feed once, then run ``query`` over the stored
+    purchases; with ``restart`` both stop at the median window and resume."""
+    run = FeedRun(spark, purchase_feed(spark, data_dir), name)
 
-    def build(stream):
-        return pj.user_totals_query(stream, run.store), None
+    def store(stream):
+        return arrivals.arrivals_query(stream, run.store), None
+
+    def count():
+        if path_exists(spark, run.store.path("messages")):
+            run_available(query(pj.stored_purchases(spark, run.store), run.store), f"{run.checkpoint}-{name}")
 
     if restart:
-        run.run_in_two(build)
+        run.run_in_two(store, between=count)
     else:
-        run.run(build)
+        run.run(store)
+    count()
+    return run
+
+
+def _user_totals(spark, data_dir, restart: bool):
+    run = _stored_run(spark, data_dir, "user-totals", pj.user_totals_query, restart)
     return pj.latest_totals(run.store, spark)
 
 

@@ -62,3 +62,16 @@ FROM (SELECT DISTINCT window_start FROM wp)
 LEFT JOIN (SELECT first_window AS window_start, count(*) AS new_users
            FROM (SELECT user_id, min(window_start) AS first_window FROM wp GROUP BY user_id)
            GROUP BY 1) USING (window_start)""")
+
+PURCHASE_LIVE_REPORT_SQL = _with("""
+, so_far AS (
+  SELECT w.window_start, wp.user_id, wp.product, wp.price
+  FROM (SELECT DISTINCT window_start FROM wp) w JOIN wp ON wp.window_start <= w.window_start),
+leaders AS (
+  SELECT window_start, product, n FROM (
+    SELECT window_start, product, count(*)::BIGINT AS n FROM so_far GROUP BY 1, 2)
+  QUALIFY row_number() OVER (PARTITION BY window_start ORDER BY n DESC, product) = 1)
+SELECT s.window_start, count(*)::BIGINT AS num_purchases, count(DISTINCT user_id)::BIGINT AS unique_users,
+       sum(price)::DECIMAL(28,2) AS total_revenue, any_value(l.product) AS top_product,
+       any_value(l.n) AS top_product_purchases
+FROM so_far s JOIN leaders l USING (window_start) GROUP BY s.window_start""")

@@ -19,6 +19,11 @@ def window_reports(spark, data_dir):
     return win.window_report(_rows(spark, data_dir))
 
 
+def running_reports(spark, data_dir):
+    """The purchase report after each window, over the whole table."""
+    return win.running_report(win.valid(_rows(spark, data_dir)))
+
+
 def window_rankings(spark, data_dir):
     """Per-window product ranking over the whole table."""
     return win.window_ranking(win.valid(_rows(spark, data_dir)))

@@ -30,6 +30,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
 def _batch_ids(spark: SparkSession, path: str) -> list[int]:
     """Batch ids of the ``batch_id=<n>`` partition folders under ``path``
     (a listing, no job)."""
