@@ -151,3 +151,29 @@ SELECT sender, reason, lines, lines / total AS share FROM (
          sum(count(*)) OVER (PARTITION BY sender) AS total
   FROM classified GROUP BY sender, reason)
 WHERE reason IS NOT NULL""")
+
+BOUGHT_TOGETHER_CTE = PURCHASES_CTE + """,
+bought AS (
+  SELECT DISTINCT user_id, nfc_normalize(product) AS product
+  FROM purchases WHERE lower(trim(user_id, ' ')) <> 'guest'),
+sizes AS (SELECT product, count(*) AS buyers FROM bought GROUP BY product),
+together AS (
+  SELECT a.product, b.product AS companion, count(*) AS common
+  FROM bought a JOIN bought b ON a.user_id = b.user_id AND a.product <> b.product GROUP BY 1, 2),
+companions AS (
+  SELECT t.product, row_number() OVER (PARTITION BY t.product ORDER BY common::DOUBLE
+           / (s.buyers + c.buyers - common) DESC, companion)::INTEGER AS rank,
+         companion, common::BIGINT AS common_buyers, common::DOUBLE / (s.buyers + c.buyers - common) AS similarity
+  FROM together t JOIN sizes s ON s.product = t.product JOIN sizes c ON c.product = t.companion
+  QUALIFY rank <= 10)
+"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"WITH {BOUGHT_TOGETHER_CTE} SELECT * FROM companions"
+
+PRODUCT_RECOMMENDATIONS_SQL = f"""WITH {BOUGHT_TOGETHER_CTE},
+scores AS (
+  SELECT b.user_id, c.companion AS product, sum(c.similarity) AS score
+  FROM bought b JOIN companions c ON c.product = b.product GROUP BY 1, 2)
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, product)::INTEGER AS rank,
+       product, score
+FROM scores ANTI JOIN bought USING (user_id, product) QUALIFY rank <= 10"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillpoint.operators import feed_health, purchases as ops, sketches
+from tillpoint.operators import baskets, feed_health, purchases as ops, sketches
 from tillpoint.sources.tables import purchase_feed
 
 
@@ -94,6 +94,16 @@ def user_first_last_purchase(spark, data_dir):
     return ops.user_first_last_purchase(_purchases(spark, data_dir))
 
 
+def products_bought_together(spark, data_dir, k: int = 10):
+    """For each product, the k products whose buyers overlap most with its own."""
+    return baskets.bought_together(baskets.buyers(_purchases(spark, data_dir)), k)
+
+
+def product_recommendations(spark, data_dir, k: int = 10):
+    """For each user, k products not bought yet, from what buyers of the same products bought."""
+    return baskets.recommendations(baskets.buyers(_purchases(spark, data_dir)), k)
+
+
 def refund_report(spark, data_dir):
     """Products with refunds: refund count and sum, and non-negative sales."""
     return ops.refund_report(_purchases(spark, data_dir, ("product",)))
