@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillpoint.operators import newsgroups as ng
 from tillpoint.operators import pages as pg
+from tillpoint.operators.similar_texts import most_similar
 from tillpoint.session import scratch_path
 from tillpoint.sources.tables import newsgroup_posts, page_train_lines
 
@@ -74,6 +75,20 @@ def newsgroup_term_counts(spark, data_dir, k: int = 20):
     return ng.term_counts(newsgroup_ingest(spark, data_dir), k)
 
 
+def newsgroup_similar_posts(spark, data_dir, k: int = 5):
+    """For each test post, the k training posts most like it in wording."""
+    posts = newsgroup_ingest(spark, data_dir).where("split in ('train', 'test')").select(
+        F.concat_ws("/", "newsgroup", "doc_id").alias("id"), (F.col("split") == "train").alias("indexed"),
+        ng.tokens(F.col("body")).alias("terms"))
+
+    def part(column: str, i: int):
+        return F.split_part(F.col(column), F.lit("/"), F.lit(i))
+
+    return most_similar(posts, k).select(
+        part("id", 1).alias("newsgroup"), part("id", 2).alias("doc_id"), "rank",
+        part("other", 1).alias("similar_newsgroup"), part("other", 2).alias("similar_doc_id"), "similarity")
+
+
 def newsgroup_classifier(spark, data_dir, model_dir: str | None = None) -> DataFrame:
     """Fit on the train split (subject + body), label the test split:
     newsgroup, doc_id, predicted."""

@@ -74,3 +74,23 @@ SELECT newsgroup, rank::INTEGER AS rank, term, occurrences FROM (
         FROM (SELECT newsgroup, lower(unnest(regexp_extract_all(body, '[A-Za-z]+'))) AS term FROM posts)
         GROUP BY 1, 2))
 WHERE rank <= 20"""
+
+NEWSGROUP_SIMILAR_POSTS_SQL = "WITH " + POSTS_CTE + """,
+counts AS (
+  SELECT split = 'train' AS indexed, newsgroup || '/' || doc_id AS id, term, count(*) AS tf
+  FROM (SELECT *, lower(unnest(regexp_extract_all(body, '[A-Za-z]+'))) AS term FROM posts) GROUP BY 1, 2, 3),
+weighted AS (
+  SELECT c.*, tf * ln(((SELECT count(*) FROM posts WHERE split = 'train') + 1.0) / (df + 1)) AS w
+  FROM counts c JOIN (SELECT term, count(*) AS df FROM counts WHERE indexed GROUP BY term) USING (term)),
+lengths AS (SELECT indexed, id, sqrt(sum(w * w)) AS len FROM weighted GROUP BY 1, 2),
+pairs AS (
+  SELECT q.id, t.id AS other, sum(q.w * t.w) AS product
+  FROM weighted q JOIN weighted t ON q.term = t.term AND NOT q.indexed AND t.indexed GROUP BY 1, 2),
+scored AS (
+  SELECT p.id, other, product / (a.len * b.len) AS similarity
+  FROM pairs p JOIN lengths a ON a.id = p.id AND NOT a.indexed JOIN lengths b ON b.id = other AND b.indexed
+  WHERE product > 0)
+SELECT split_part(id, '/', 1) AS newsgroup, split_part(id, '/', 2) AS doc_id,
+       row_number() OVER (PARTITION BY id ORDER BY round(similarity, 9) DESC, other)::INTEGER AS rank,
+       split_part(other, '/', 1) AS similar_newsgroup, split_part(other, '/', 2) AS similar_doc_id, similarity
+FROM scored QUALIFY rank <= 5"""
