@@ -263,15 +263,18 @@ def point_feed_stream_batch_sizes(spark, data_dir):
     return run.output("batch_sizes")
 
 
-def event_time_daily_stream(spark, data_dir, allowed_lateness_seconds: float = 3600):
+def event_time_daily_stream(spark, data_dir, allowed_lateness_seconds: int = 3600):
     """The sender-clock daily report computed by the streaming job."""
     from tillpoint.streaming import event_time as et
 
     run = FeedRun(spark, purchase_feed(spark, data_dir), "event-time-daily")
-    handler = et.daily_handler(allowed_lateness_seconds)
-    run.run(lambda stream: (et.parse_stream(stream).writeStream.foreachBatch(
-        lambda df, batch_id: handler(df, batch_id, run.store)), None))
-    et.flush(run.store, spark)
+    for rows in (run.feed, et.closing_message(run.feed, 1), et.closing_message(run.feed, 2)):
+        run.run(lambda stream: (arrivals.arrivals_query(stream, run.store), None), rows)
+        if not path_exists(spark, run.store.path("messages")):
+            break
+        run_available(et.on_time_query(spark, run.store, allowed_lateness_seconds), f"{run.checkpoint}-on-time")
+    else:
+        run_available(et.late_query(spark, run.store, allowed_lateness_seconds), f"{run.checkpoint}-late")
     return et.daily_report(run.store, spark)
 
 

@@ -2,108 +2,93 @@
 
 A purchase of day D (UTC date of ``sent_at``) counts when it reaches the
 receiver before midnight ending D plus the allowed lateness; later ones are
-counted as ``late_dropped``.  The feed arrives in ``received_at`` order, so
-the largest arrival time seen so far is a watermark: once it passes D's
-deadline no on-time row of D can still come.
+counted as ``late_dropped``.  The feed arrives in ``received_at`` order, and
+every message moves the clock on, malformed ones too.
 
-State per micro-batch (versioned by batch id):
+Two queries read the stored messages (``tillpoint.streaming.arrivals``), so each
+message counts once:
 
-* ``open_days``: on-time partials per (day, user) for days whose deadline
-  has not passed - bounded by the lateness allowance, since a day leaves as
-  soon as arrival time passes its deadline;
-* ``late``: one late-row counter per day;
-* ``clock``: the watermark.
-
-Outputs: ``days`` holds each day's on-time figures, written once when the
-day closes; ``late_counts`` holds updated counters for days that received
-late rows in a batch.  ``daily_report`` joins the newest counter to each day.
+* ``on_time_query`` sums on-time purchases by day and user.  Each day has a window
+  of arrival times that ends with its allowance; when the clock passes this end,
+  Spark hands over the day's sums, which are final, and drops them from its state.
+* ``late_query`` keeps one counter for each day, for as long as the job runs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillpoint.functions.timing import day_end_plus, utc_date
-from tillpoint.operators.purchases import MONEY, parse_purchase_lines
+from tillpoint.operators.purchases import MONEY
+from tillpoint.streaming.arrivals import MESSAGES
 from tillpoint.streaming.batches import BatchStore
 
-
+# How far a sender's clock may be ahead of the receiver's.
+MOST_AHEAD = "7 days"
 DAYS_SCHEMA = "day date, num_purchases bigint, unique_users bigint, total_revenue decimal(28,2)"
+LATE_SCHEMA = "day date, late_dropped bigint"
+
+
+def _messages(spark: SparkSession, store: BatchStore) -> DataFrame:
+    return spark.readStream.schema(MESSAGES).parquet(store.path("messages"))
+
+
+def _on_time(allowed_lateness_seconds: int) -> Column:
+    return F.col("received_at") < day_end_plus(F.col("day"), allowed_lateness_seconds)
+
+
+def on_time_query(spark: SparkSession, store: BatchStore, allowed_lateness_seconds: int = 3600):
+    """Writer of ``days``: each day's on-time figures, once, when they are final.
+
+    Purchases dated more than ``MOST_AHEAD`` after their arrival are left out."""
+    ends_with_allowance = F.window("received_at", MOST_AHEAD, "1 day", f"{allowed_lateness_seconds % 86400} seconds")
+    # A filter on other columns would run before the clock sees the rows, so rows that
+    # are no dated purchases get a day without a window instead.
+    dated = F.when(F.col("reason").isNull(), utc_date("sent_at"))
+    sums = (_messages(spark, store).withWatermark("received_at", "0 seconds")
+            .withColumn("day", F.coalesce(dated, F.to_date(F.lit("0001-01-01"))))
+            .where(_on_time(allowed_lateness_seconds))
+            .withColumn("period", ends_with_allowance)
+            .where(F.col("period.end") == day_end_plus(F.col("day"), allowed_lateness_seconds))
+            .groupBy("period", "day", "user_id")
+            .agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("rev")))
+
+    def handle(closed: DataFrame, batch_id: int) -> None:
+        store.write(closed.groupBy("day").agg(
+            F.sum("n").alias("num_purchases"), F.count(F.lit(1)).alias("unique_users"),
+            F.sum("rev").cast(MONEY).alias("total_revenue")), "days", batch_id)
+
+    return sums.writeStream.outputMode("append").foreachBatch(handle)
+
+
+def late_query(spark: SparkSession, store: BatchStore, allowed_lateness_seconds: int = 3600):
+    """Writer of ``late_counts``: the too-late purchases of a day so far, whenever they grow."""
+    late = (_messages(spark, store).where(F.col("reason").isNull() & F.col("sent_at").isNotNull())
+            .withColumn("day", utc_date("sent_at")).where(~_on_time(allowed_lateness_seconds))
+            .groupBy("day").agg(F.count(F.lit(1)).alias("late_dropped")))
+    return (late.writeStream.outputMode("update")
+            .foreachBatch(lambda df, batch_id: store.write(df, "late_counts", batch_id)))
+
+
+def closing_message(feed: DataFrame, number: int) -> DataFrame:
+    """A keepalive that arrives when no purchase of the feed can be on time any more,
+    in the columns of the feed; no row if the feed is empty.
+
+    Spark acts on the clock of one micro-batch in the next, so all days are final
+    once a first and a second such message have been read one after the other."""
+    last = feed.agg(F.max(F.greatest("received_at", "sent_at")).alias("last")).where("last is not null")
+    values = {"msg_id": F.lit(-number), "received_at": F.col("last") + F.make_interval(days=F.lit(8 + number)),
+              "sender": F.lit(""), "sent_at": F.lit(None), "line": F.lit("#keepalive")}
+    return last.select(*[values[f.name].cast(f.dataType).alias(f.name) for f in feed.schema])
 
 
-def _deadline(allowed_lateness_seconds: float):
-    return day_end_plus(F.col("day"), allowed_lateness_seconds)
-
-
-def _close(store: BatchStore, open_days: DataFrame, batch_id: int, closing) -> DataFrame:
-    """Write the report rows of the days selected by ``closing``; return
-    the partials of the days left open."""
-    closed = open_days.where(closing)
-    store.write(closed.groupBy("day").agg(
-        F.sum("n").cast("bigint").alias("num_purchases"),
-        F.count(F.lit(1)).alias("unique_users"),
-        F.sum("rev").cast(MONEY).alias("total_revenue")), "days", batch_id)
-    return open_days.where(~closing)
-
-
-def daily_handler(allowed_lateness_seconds: float = 3600):
-    def handle(batch: DataFrame, batch_id: int, store: BatchStore) -> None:
-        spark = batch.sparkSession
-        rows = (batch.dropDuplicates(["msg_id", "line"]).where(F.col("reason").isNull())
-                .where(F.col("sent_at").isNotNull())
-                .withColumn("day", utc_date("sent_at"))
-                .withColumn("on_time", F.col("received_at") < _deadline(allowed_lateness_seconds))).persist()
-        try:
-            clock = store.read_version(spark, "clock", before=batch_id)
-            prior_clock = None if clock is None else clock.first()["watermark"]
-            newest = rows.agg(F.max("received_at")).first()[0]
-            watermark = max([t for t in (prior_clock, newest) if t is not None], default=None)
-            partials = (rows.where("on_time").groupBy("day", "user_id")
-                        .agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("rev")))
-            prior_open = store.read_version(spark, "open_days", before=batch_id)
-            if prior_open is not None:
-                partials = (prior_open.unionByName(partials).groupBy("day", "user_id")
-                            .agg(F.sum("n").alias("n"), F.sum("rev").alias("rev")))
-            late = rows.where(~F.col("on_time")).groupBy("day").agg(F.count(F.lit(1)).alias("late"))
-            prior_late = store.read_version(spark, "late", before=batch_id)
-            touched = late.select("day")
-            if prior_late is not None:
-                late = (prior_late.unionByName(late).groupBy("day")
-                        .agg(F.sum("late").cast("bigint").alias("late")))
-            store.write(late, "late", batch_id)
-            store.write(late.join(touched, "day", "left_semi"), "late_counts", batch_id)
-            if watermark is not None:
-                partials = _close(store, partials, batch_id,
-                                  _deadline(allowed_lateness_seconds) <= F.lit(watermark))
-            store.write(partials, "open_days", batch_id)
-            if watermark is not None:
-                store.write(spark.createDataFrame([(watermark,)], "watermark timestamp"), "clock", batch_id)
-        finally:
-            rows.unpersist()
-    return handle
-
-
-def flush(store: BatchStore, spark) -> None:
-    """End of input: every day still open is final."""
-    last = store.latest_id(spark, "open_days")
-    if last is None:
-        return
-    open_days = store.read_version(spark, "open_days", before=last + 1)
-    _close(store, open_days, last + 1, F.lit(True))
-
-
-def parse_stream(stream: DataFrame) -> DataFrame:
-    return parse_purchase_lines(stream)
-
-
-def daily_report(store: BatchStore, spark) -> DataFrame:
-    """Each closed day with its newest late counter; days with late rows
-    only show zero figures."""
+def daily_report(store: BatchStore, spark: SparkSession) -> DataFrame:
+    """Each final day with its late purchases so far; a day with late ones only
+    shows zero figures."""
     days = store.read_all(spark, "days", DAYS_SCHEMA).drop("batch_id")
-    newest = F.max_by("late", "batch_id")
-    late = (store.read_all(spark, "late_counts", "day date, late bigint")
-            .groupBy("day").agg(newest.alias("late_dropped")))
+    late = store.read_all(spark, "late_counts", LATE_SCHEMA)
+    late = late.groupBy("day").agg(F.max("late_dropped").alias("late_dropped"))
     return (days.join(late, "day", "full")
             .select("day",
                     F.coalesce("num_purchases", F.lit(0)).cast("bigint").alias("num_purchases"),
