@@ -39,6 +39,24 @@ def test_top_products_error_bounds(spark, folder):
             assert product in got
 
 
+@pytest.mark.parametrize("skew", [0, 1], ids=["flat", "skewed"])
+def test_top_products_with_fewer_counters_than_products(spark, skew):
+    from collections import Counter
+    import random
+
+    from tillpoint.operators.sketches import approx_top_products
+
+    names = [f"p{i}" for i in range(3000)]
+    sold = random.Random(1).choices(names, [1 / (i + 1) ** skew for i in range(3000)], k=20_000)
+    counts, error = Counter(sold), 0.01 * len(sold)
+    rows = spark.createDataFrame([(x,) for x in sold], "product string").repartition(7)
+    found = {r.product: r.est_purchases for r in approx_top_products(rows, 10, 0.01).collect()}
+    assert len(found) == 10
+    assert all(0 <= counts[x] - estimate <= error for x, estimate in found.items())
+    assert all(x in found for x, n in counts.items() if n > min(counts[y] for y in found) + 2 * error)
+    assert approx_top_products(rows.limit(0)).count() == 0
+
+
 def _rank_ok(sorted_values, value, p):
     """Some position of ``value`` in the ascending order lies within 0.01*n
     of ceil(p*n) (1-based)."""

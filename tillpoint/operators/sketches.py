@@ -5,16 +5,19 @@ memory per task is fixed by the sketch size, not by the data:
 
 * distinct users: HyperLogLog (``hll_sketch_agg``), idempotent under the
   feed's redelivered copies;
+* frequent products: Misra-Gries counters;
 * quantiles: Greenwald-Khanna summaries (``percentile_approx``).
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillpoint.operators.purchases import top_products
-
 HLL_LG_K = 16  # 65,536 buckets: relative standard error about 0.4%
 
 
@@ -29,11 +32,42 @@ def approx_unique_users(p: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
                  .alias("approx_unique_users"))
 
 
-def approx_top_products(p: DataFrame, k: int = 10) -> DataFrame:
-    """The k most purchased products.  A frequent-items sketch returns nothing
-    when all products sell alike, so products are counted, partly before the
-    shuffle, and only the k best of each task are compared."""
-    return top_products(p, k).select("product", F.col("purchases").alias("est_purchases"))
+def merge_counters(counts: pd.Series, most: int) -> pd.Series:
+    """At most ``most`` of the counts, each too small by the same amount at most.
+
+    The largest count that has no place is taken off all others.  As it goes off
+    ``most`` + 1 counts each time, all that is ever taken off a product is at most
+    the number of purchases by ``most`` + 1.  Counters at 0 stay while there is
+    place, so that there are always products to return."""
+    if len(counts) <= most:
+        return counts
+    counts = counts.sort_index().sort_values(ascending=False, kind="stable")
+    return (counts.iloc[:most] - counts.iloc[most]).clip(lower=0)
+
+
+def _counters(most: int):
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        kept = pd.Series(dtype="int64")
+        for batch in batches:
+            new = batch.groupby("product")["n"].sum()
+            kept = merge_counters(kept.add(new, fill_value=0).astype("int64"), most)
+        yield pd.DataFrame({"product": kept.index.astype(str), "n": kept.to_numpy()})
+    return count
+
+
+def approx_top_products(p: DataFrame, k: int = 10, error: float = 0.001) -> DataFrame:
+    """k products that are among the most purchased, with estimated purchases.
+
+    Each task keeps 1 / ``error`` counters, however many products there are, and
+    their counters are merged in the same way.  An estimate is never too large, and
+    too small by ``error`` times the number of purchases at most; a product that
+    outsells a returned one by twice as much is returned itself."""
+    counters = _counters(max(k, math.ceil(1 / error)))
+    schema = "product string, n bigint"
+    parts = p.select("product", F.lit(1).cast("bigint").alias("n")).mapInPandas(counters, schema)
+    merged = parts.repartition(1).mapInPandas(counters, schema)
+    return (merged.orderBy(F.desc("n"), "product").limit(k)
+            .select("product", F.col("n").alias("est_purchases")))
 
 
 PRICE_QUANTILES = [0.01, 0.25, 0.5, 0.75, 0.99]

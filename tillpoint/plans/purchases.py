@@ -160,7 +160,7 @@ def approx_unique_users(spark, data_dir):
 
 
 def approx_top_products(spark, data_dir, k: int = 10):
-    """The k most purchased products with their counts."""
+    """k of the most purchased products with estimated counts, from a fixed number of counters."""
     return sketches.approx_top_products(_purchases(spark, data_dir, ("product",)), k)
 
 
