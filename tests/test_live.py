@@ -42,11 +42,18 @@ def test_files_added_between_runs_count_once(spark, tmp_path):
         spark, data_dir("sf0.001")).first()[0]
 
 
+def _windows(output: str):
+    return lambda spark, source, work: live.live_windows(spark, source, work, output)
+
+
 @pytest.mark.parametrize("job, whole", [
     (live.live_window_report, windows.window_reports),
+    (_windows("ranking"), windows.window_rankings),
+    (_windows("top_product"), windows.window_top_products),
+    (_windows("head"), windows.window_heads),
     (live.live_purchase_report, windows.running_reports),
     (live.live_user_totals, windows.user_totals),
-], ids=["window_report", "purchase_report", "user_totals"])
+], ids=["window_report", "ranking", "top_product", "head", "purchase_report", "user_totals"])
 def test_late_and_copied_messages_correct_the_results(spark, tmp_path, job, whole):
     source, work = str(tmp_path / "source"), str(tmp_path / "work")
     for part in _shuffled_parts(spark, data_dir("sf0.001")):

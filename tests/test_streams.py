@@ -125,12 +125,3 @@ def test_online_model_kept_in_given_folder(spark, tmp_path):
     final = {r.pos: r.weight for r in streams.online_regression_restart(spark, data_dir("sf0.01"), model_dir).collect()}
     stored = BatchStore(model_dir).read_version(spark, "model").first()["weights"]
     assert [final[i] for i in range(100)] == list(stored)
-
-
-def test_window_report_resumes_after_a_stop(spark):
-    from tillpoint.streaming import purchase_jobs as pj
-
-    path = data_dir("sf0.01")
-    run = streams._windowed(spark, path, "report-resume", pj.window_reports_handler(("report",)), resume=True)
-    expected = win_jobs.window_reports(spark, path)
-    assert_same(run.output("report").select(*expected.columns), spark_rows(expected))

@@ -12,6 +12,8 @@ arrival window until later rows show that it is complete.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillpoint.sources.tables import table_path
@@ -23,9 +25,10 @@ PURCHASE_FEED = "msg_id bigint, received_at timestamp, sender string, sent_at ti
 POINT_FEED = "msg_id bigint, received_at timestamp, line string"
 
 
-def _store_purchases(spark: SparkSession, source_dir: str, work_dir: str,
-                     correct=None, files_per_batch: int = 1000) -> BatchStore:
-    """Store the new messages of a folder, and correct the results that they change."""
+def store_purchases(spark: SparkSession, source_dir: str, work_dir: str, correct=None,
+                    files_per_batch: int = 1000) -> BatchStore:
+    """Store the new messages of a folder, and let ``correct(new, every, batch_id)``
+    write the results that they change."""
     store = BatchStore(f"{work_dir}/results")
     stream = (spark.readStream.schema(PURCHASE_FEED).option("maxFilesPerTrigger", files_per_batch)
               .parquet(source_dir))
@@ -34,15 +37,15 @@ def _store_purchases(spark: SparkSession, source_dir: str, work_dir: str,
     return store
 
 
-def _newest(spark: SparkSession, store: BatchStore) -> DataFrame:
-    if store.latest_id(spark, "report") is None:
-        return spark.createDataFrame([], arrivals.REPORT)
-    return purchase_jobs.latest_per_key(store, spark, "report", "window_start")
+def live_windows(spark: SparkSession, source_dir: str, work_dir: str, output: str) -> DataFrame:
+    """One of ``arrivals.WINDOW_OUTPUTS`` for each window."""
+    store = store_purchases(spark, source_dir, work_dir, partial(arrivals.correct_windows, output=output))
+    return arrivals.newest_windows(spark, store, output)
 
 
 def live_window_report(spark: SparkSession, source_dir: str, work_dir: str) -> DataFrame:
     """Purchases, unique users, revenue and top product of each window."""
-    return _newest(spark, _store_purchases(spark, source_dir, work_dir, arrivals.correct_window_reports))
+    return live_windows(spark, source_dir, work_dir, "report")
 
 
 def live_purchase_report(spark: SparkSession, source_dir: str, work_dir: str,
@@ -50,20 +53,24 @@ def live_purchase_report(spark: SparkSession, source_dir: str, work_dir: str,
     """The purchase report after each window: purchases, unique users, revenue and
     most purchased product of the window and all before it.  Malformed lines are
     in ``results/quarantine`` of the work folder."""
-    return _newest(spark, _store_purchases(spark, source_dir, work_dir, arrivals.correct_running_report,
-                                           files_per_batch))
+    store = store_purchases(spark, source_dir, work_dir, arrivals.correct_running_report, files_per_batch)
+    return arrivals.newest_windows(spark, store, "running_report")
+
+
+def feed_source(data_dir: str) -> str:
+    """The purchase feed table as a live source: a pattern, since a file stream takes
+    a table that is one file only by a pattern."""
+    return table_path(data_dir, "purchase_feed").removesuffix("t") + "[t]"
 
 
 def purchase_live_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchase report after each window, from the feed table as a live source."""
-    # A pattern, since a file stream takes a table that is one file only by a pattern.
-    source = table_path(data_dir, "purchase_feed").removesuffix("t") + "[t]"
-    return live_purchase_report(spark, source, scratch_path(spark, "live-report"))
+    return live_purchase_report(spark, feed_source(data_dir), scratch_path(spark, "live-report"))
 
 
 def live_user_totals(spark: SparkSession, source_dir: str, work_dir: str) -> DataFrame:
     """Purchases and revenue of each user so far."""
-    store = _store_purchases(spark, source_dir, work_dir)
+    store = store_purchases(spark, source_dir, work_dir)
     if not path_exists(spark, store.path("messages")):
         return spark.createDataFrame([], "user_id string, num_purchases bigint, revenue decimal(28,2)")
     totals = purchase_jobs.user_totals_query(purchase_jobs.stored_purchases(spark, store), store)

@@ -1,6 +1,7 @@
 """Streaming jobs run over a captured feed table.
 
-Each job stages the table as a file stream in arrival order (files of at
+The window jobs read the table as a live source, in any order of its files
+(``tillpoint.plans.live``).  Each other job stages the table as a file stream in arrival order (files of at
 most ``ROWS_PER_BATCH`` rows, at least two), runs the streaming query until
 every staged file is processed, flushes the window still held at the end of
 input, and returns the results read back from the job's output folder.
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillpoint.functions.timing import window_start
+from tillpoint.plans.live import feed_source, live_windows
 from tillpoint.session import scratch_path
 from tillpoint.sources.replay import replay_stream, stage_replay
 from tillpoint.sources.tables import point_feed, purchase_feed
@@ -87,41 +89,40 @@ class FeedRun:
         return self.store.read_all(self.spark, name, default_schema).drop("batch_id")
 
 
-def _windowed(spark, data_dir, name, handler, resume: bool = False):
-    """Run a window job over the replayed feed; with ``resume`` it stops once
-    the median's window is committed and resumes from its checkpoint."""
+def _windowed(spark, data_dir, name, handler):
+    """Run a window job over the replayed feed."""
     run = FeedRun(spark, purchase_feed(spark, data_dir), name)
 
     def build(stream):
         return pj.windowed_query(stream, run.store, handler)
 
-    sink = run.run_in_two(build) if resume else run.run(build)
+    sink = run.run(build)
     sink.flush(spark)
     return run
 
 
+def _window_output(spark, data_dir, output: str):
+    return live_windows(spark, feed_source(data_dir), scratch_path(spark, f"window-{output}"), output)
+
+
 def purchase_stream_batch_report(spark, data_dir):
     """Per 10-second window: purchases, unique users, revenue and top product, from the stream."""
-    return _windowed(spark, data_dir, "window-report",
-                     pj.window_reports_handler(("report",))).output("report")
+    return _window_output(spark, data_dir, "report")
 
 
 def purchase_stream_batch_ranking(spark, data_dir):
     """Per 10-second window: every product numbered by purchases, from the stream."""
-    return _windowed(spark, data_dir, "window-ranking",
-                     pj.window_reports_handler(("ranking",))).output("ranking")
+    return _window_output(spark, data_dir, "ranking")
 
 
 def purchase_stream_batch_head(spark, data_dir):
     """Per 10-second window: the ten purchases with the smallest message ids, from the stream."""
-    return _windowed(spark, data_dir, "window-head",
-                     pj.window_reports_handler(("head",))).output("head")
+    return _window_output(spark, data_dir, "head")
 
 
 def stream_batch_top_product(spark, data_dir):
     """Per 10-second window: the most purchased product and its count, from the stream."""
-    return _windowed(spark, data_dir, "window-top",
-                     pj.window_reports_handler(("top_product",))).output("top_product")
+    return _window_output(spark, data_dir, "top_product")
 
 
 def _state_store_run(spark, data_dir, name: str, restart: bool = True) -> FeedRun:
@@ -278,21 +279,16 @@ def event_time_daily_stream(spark, data_dir, allowed_lateness_seconds: int = 360
     return et.daily_report(run.store, spark)
 
 
-def _purchase_ingest_run(spark, data_dir, restart: bool = True) -> FeedRun:
+def _purchase_ingest_run(spark, data_dir) -> FeedRun:
     run = FeedRun(spark, purchase_feed(spark, data_dir), "purchase-ingest")
-
-    def build(stream):
-        return pj.windowed_query(stream, run.store, pj.ingest_handler)
-
-    sink = run.run_in_two(build) if restart else run.run(build)
-    sink.flush(spark)
+    run.run_in_two(lambda stream: (arrivals.arrivals_query(stream, run.store), None))
     return run
 
 
 def purchase_feed_stream_ingest(spark, data_dir):
     """Typed purchases written by the streaming ingest (stopped at the median
     window and resumed from its checkpoint)."""
-    return _purchase_ingest_run(spark, data_dir).output("purchases")
+    return arrivals.stored_purchases(spark, _purchase_ingest_run(spark, data_dir).store)
 
 
 def purchase_feed_stream_quarantine(spark, data_dir):

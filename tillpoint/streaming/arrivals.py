@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillpoint.functions.timing import utc_date, window_start
@@ -72,6 +72,12 @@ class Arrivals:
 Correct = Callable[[DataFrame, DataFrame, int], None]
 
 
+def stored_purchases(spark: SparkSession, store: BatchStore) -> DataFrame:
+    """The stored purchases as a table, in the columns of the ingest."""
+    return (Arrivals(store.path("messages")).read(spark).where(F.col("reason").isNull())
+            .select("msg_id", "received_at", "sender", "sent_at", "user_id", "product", "price"))
+
+
 def arrivals_query(stream: DataFrame, store: BatchStore, correct: Correct | None = None):
     """Writer that stores new messages and the quarantine, and then hands the new
     messages, all messages so far and the batch id to ``correct``."""
@@ -92,15 +98,30 @@ def arrivals_query(stream: DataFrame, store: BatchStore, correct: Correct | None
     return stream.writeStream.foreachBatch(handle)
 
 
-def correct_window_reports(store: BatchStore) -> Correct:
-    """Writes the report of every window that has new messages, over all of its messages."""
+WINDOW_OUTPUTS = {
+    "report": win.window_report,
+    "ranking": lambda rows: win.window_ranking(win.valid(rows)),
+    "top_product": lambda rows: win.window_top_product(win.valid(rows)),
+    "head": lambda rows: win.window_head(win.valid(rows)),
+}
+
+
+def correct_windows(store: BatchStore, output: str) -> Correct:
+    """Writes an output of every window that has new messages, over all of its messages."""
     def correct(new: DataFrame, every: DataFrame, batch_id: int) -> None:
         changed = new.select("arrival_day", "window_start").distinct()
         rows = every.join(changed, ["arrival_day", "window_start"], "left_semi")
-        store.write(win.window_report(rows), "report", batch_id)
+        store.write(WINDOW_OUTPUTS[output](rows), output, batch_id)
     return correct
 
 
+def newest_windows(spark: SparkSession, store: BatchStore, output: str) -> DataFrame:
+    """The rows of each window that were written last."""
+    last = F.max("batch_id").over(Window.partitionBy("window_start")).alias("last")
+    return (store.read_all(spark, output).select("*", last).where("batch_id = last")
+            .drop("batch_id", "last"))
+
+
 def correct_running_report(store: BatchStore) -> Correct:
     """Writes the running report from the first window with new purchases on.
 
@@ -113,13 +134,13 @@ def correct_running_report(store: BatchStore) -> Correct:
         spark = new.sparkSession
         first, days = win.valid(new).agg(F.min("window_start"), F.collect_set("arrival_day")).first()
         if first is None:
-            store.write(spark.createDataFrame([], REPORT), "report", batch_id)
+            store.write(spark.createDataFrame([], REPORT), "running_report", batch_id)
             return
         since = F.lit(min(days))
         bought = win.valid(every).where(F.col("arrival_day") >= since)
         earlier = _read(spark, sums, DAY_SUMS).where(F.col("arrival_day") < since)
         report = win.running_report(bought, earlier)
-        store.write(report.where(F.col("window_start") >= F.lit(first)), "report", batch_id)
+        store.write(report.where(F.col("window_start") >= F.lit(first)), "running_report", batch_id)
         by_key = (bought.where(F.col("arrival_day").isin(days))
                   .groupingSets([["arrival_day", "user_id"], ["arrival_day", "product"]],
                                 "arrival_day", "user_id", "product")

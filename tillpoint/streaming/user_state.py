@@ -54,21 +54,20 @@ def apply_contributions(key, batches, state):
         rev = decimal.Decimal(rev)
     else:
         n, rev, last = 0, decimal.Decimal(0), -1
-    first = not state.exists
     parts = [pdf for pdf in batches if not pdf.empty]
-    rows = pd.concat(parts).sort_values("window_start") if parts else None
-    out = []
-    if rows is not None:
-        rows = rows[rows["batch_id"] > last]
-        for window, dn, drev in zip(rows["window_start"], rows["n"], rows["rev"]):
-            n += int(dn)
-            rev += decimal.Decimal(drev)
-            out.append((window, key[0], n, rev, first))
-            first = False
-        if len(rows):
-            last = int(rows["batch_id"].max())
-    state.update((n, rev, last))
-    yield pd.DataFrame(out, columns=["window_start", "user_id", "num_purchases", "revenue", "first_seen"])
+    columns = ["window_start", "user_id", "num_purchases", "revenue", "first_seen"]
+    rows = pd.concat(parts) if parts else pd.DataFrame(columns=["window_start", "n", "rev", "batch_id"])
+    rows = rows[rows["batch_id"] > last].sort_values("window_start")
+    if rows.empty:
+        state.update((n, rev, last))
+        yield pd.DataFrame(columns=columns)
+        return
+    totals = rows.assign(user_id=key[0], num_purchases=rows["n"].cumsum() + n,
+                         revenue=rows["rev"].cumsum() + rev, first_seen=False)
+    totals.iloc[0, totals.columns.get_loc("first_seen")] = not state.exists
+    state.update((int(totals["num_purchases"].iloc[-1]), totals["revenue"].iloc[-1],
+                  int(rows["batch_id"].max())))
+    yield totals[columns]
 
 
 def cumulative_from_updates(updates: DataFrame, before: int) -> DataFrame:
