@@ -6,18 +6,19 @@ sampling draws the same shingle from two such sets with a probability equal to
 their weighted Jaccard similarity.  Documents that agree in all samples of a
 band share a bucket, and the similarity of their whole texts decides.
 
-Inside a bucket every text is compared with one of them, the hub, and not with
-all others.  What the hub leaves apart goes into new buckets, by samples of how
-each text differs from the hub: two texts that are similar to each other, but
-not to the hub, have a third or more of these differences in common.  Texts that
-were edited in ways of their own have not, and need no further comparison.
-Equal texts count as one.
+Inside a bucket every text is compared with one of them, the hub: the text that has
+most others around it, so that a family of copies is mostly joined at once.  Texts
+of one bucket that are still in different components are compared with each other
+afterwards, so the hubs lose no link.  Only pairs whose samples agree often enough
+are compared at all.  Equal texts count as one.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -32,8 +33,10 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 # Texts of similarity 0.8 share a bucket with probability 1 - (1 - 0.8**5)**16 = 0.998.
 BANDS, BAND_SAMPLES = 16, 5
-# Differences of similarity 1/3 share one with probability 1 - (1 - 3**-3)**96 = 0.97.
-APART_BANDS, APART_SAMPLES = 96, 3
+HUB_ROUNDS = 2
+# Four bits of every sample, 16 samples in a long.  Texts of similarity 0.8 differ
+# in 15 of 80 on average, and in more than 28 once in 5,000 pairs.
+SKETCH_LONGS, MAX_UNEQUAL = BANDS * BAND_SAMPLES // 16, 28
 # Shingles in a smaller share of the corpus weigh the same.
 RARE = 0.01
 # A class of copies with more than this share of all texts counts as one text.
@@ -44,7 +47,7 @@ COUNTER_BITS = 18
 WHOLE = 1 << 20  # one text in a counter
 BLOCK_WORDS = 60_000
 
-SETS = "node string, classes array<long>, hashes array<long>, counts array<int>"
+SETS = "node binary, classes array<int>, hashes array<int>, counts array<smallint>"
 
 _RANDOM = np.random.default_rng(5)
 _TABLE_BITS = 16
@@ -52,8 +55,7 @@ _TABLE_BITS = 16
 _R = _RANDOM.gamma(2.0, 1.0, 1 << _TABLE_BITS).astype(np.float32) + np.float32(1e-6)
 _LOG_C = np.log(_RANDOM.gamma(2.0, 1.0, 1 << _TABLE_BITS)).astype(np.float32)
 _BETA = _RANDOM.random(1 << _TABLE_BITS).astype(np.float32)
-_FACTORS = _RANDOM.integers(1, 1 << 63, max(BANDS * BAND_SAMPLES, APART_BANDS * APART_SAMPLES),
-                             np.uint64) | np.uint64(1)
+_FACTORS = _RANDOM.integers(1, 1 << 63, BANDS * BAND_SAMPLES, np.uint64) | np.uint64(1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -65,8 +67,8 @@ def _mixed(values: np.ndarray) -> np.ndarray:
 def shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct shingles of each text, words compared in lower case.
 
-    Returns for each shingle the text's place, its hash and how often it occurs
-    there.  A text of one to four words is one shingle; one without words has none.
+    Returns for each shingle the text's place, its hash of 32 bits and how often it
+    occurs there.  A text of one to four words is one shingle; one without words has none.
     """
     words = [WORD.findall(text.lower()) for text in texts]
     sizes = np.array([len(w) for w in words], np.int64)
@@ -83,7 +85,7 @@ def shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     whole = place <= (sizes - SHINGLE_WORDS)[document]
     short = (place == 0) & (sizes < SHINGLE_WORDS)[document]
     chosen = whole | short
-    document, rolled = document[chosen], rolled[chosen]
+    document, rolled = document[chosen], rolled[chosen] >> np.uint64(32)
     keys = _mixed(rolled + _mixed(document.astype(np.uint64)))
     _, first, counts = np.unique(keys, return_index=True, return_counts=True)
     order = np.argsort(first)
@@ -91,7 +93,12 @@ def shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _counter(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+    return (hashes >> np.uint64(32 - COUNTER_BITS)).astype(np.int64)
+
+
+def _wide(hashes: np.ndarray) -> np.ndarray:
+    """Stored shingle hashes, of 32 bits, as the numbers that are worked with."""
+    return hashes.view(np.uint32).astype(np.uint64)
 
 
 def _sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -104,13 +111,13 @@ def _sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for block in _blocks(frame["text"].tolist()):
             document, hashes, counts = shingles(block)
             bounds = np.searchsorted(document, np.arange(1, len(block)))
-            parts = np.split(hashes, bounds)
+            parts = np.split(hashes.astype(np.uint32).view(np.int32), bounds)
             yield pd.DataFrame({
                 "node": frame["node"].iloc[place:place + len(block)].to_numpy(),
-                "classes": [np.array([part.min(), _mixed(part).min()]).view(np.int64) if len(part)
-                            else np.zeros(0, np.int64) for part in parts],
-                "hashes": [part.view(np.int64) for part in parts],
-                "counts": np.split(counts.astype(np.int32), bounds)})
+                "classes": [part[[part.argmin(), _mixed(_wide(part)).argmin()]] if len(part) else part
+                            for part in parts],
+                "hashes": parts,
+                "counts": np.split(np.minimum(counts, 2**15 - 1).astype(np.int16), bounds)})
             place += len(block)
 
 
@@ -133,7 +140,7 @@ def rarity(sets: DataFrame) -> np.ndarray:
             for classes, hashes in zip(frame["classes"], frame["hashes"]):
                 part = WHOLE // max((members.get(each, 1) for each in classes), default=1)
                 # A text's shingles seldom share a counter; where they do, it counts once.
-                totals[_counter(hashes.view(np.uint64))] += part
+                totals[_counter(_wide(hashes))] += part
                 seen += part
         used = np.flatnonzero(totals)
         yield pd.DataFrame({"counter": np.append(used, -1), "texts": np.append(totals[used], seen)})
@@ -161,32 +168,32 @@ def _blocks(texts: list[str]) -> Iterator[list[str]]:
         yield block
 
 
-def samples(document: np.ndarray, hashes: np.ndarray, weights: np.ndarray, n: int,
-            bands: int = BANDS, each: int = BAND_SAMPLES) -> np.ndarray:
-    """A row of samples for each of n weighted sets, every band of them as one number.
-
-    ``document`` tells the set of each shingle, in order.  Empty sets have rows of 0.
-    """
-    drawn = np.zeros((n, bands), np.uint64)
+def samples(document: np.ndarray, hashes: np.ndarray, weights: np.ndarray, n: int) -> np.ndarray:
+    """One row of samples for each of n texts; rows of texts without shingles are 0."""
+    drawn = np.zeros((n, len(_FACTORS)), np.uint64)
     if not len(hashes):
         return drawn
     starts = np.flatnonzero(np.diff(document, prepend=-1))
     sizes = np.diff(starts, append=len(document))
     log_weight = np.log(weights).astype(np.float32)
-    for k, factor in enumerate(_FACTORS[:bands * each]):
+    for k, factor in enumerate(_FACTORS):
         entry = ((hashes * factor) >> np.uint64(64 - _TABLE_BITS)).view(np.int64)
         r, beta = _R[entry], _BETA[entry]
         t = np.floor(log_weight / r + beta)
         level = _LOG_C[entry] - r * (t + np.float32(1) - beta)
         least = np.flatnonzero(level == np.repeat(np.minimum.reduceat(level, starts), sizes))
-        # Of equal levels in a set the first counts.
+        # Of equal levels in a text the first counts.
         won = least[np.flatnonzero(np.diff(document[least], prepend=-1))]
-        sample = _mixed(hashes[won] + t[won].astype(np.int64).view(np.uint64) * _MIX)
-        band = k % bands
-        drawn[document[won], band] = _mixed(drawn[document[won], band] + sample + np.uint64(band))
+        drawn[document[won], k] = _mixed(hashes[won] + t[won].astype(np.int64).view(np.uint64) * _MIX)
     return drawn
 
 
+def _sketch(drawn: np.ndarray) -> np.ndarray:
+    """The four lowest bits of all samples, packed into SKETCH_LONGS numbers."""
+    parts = (drawn & np.uint64(15)).reshape(len(drawn), SKETCH_LONGS, 16)
+    return np.bitwise_or.reduce(parts << (np.arange(16, dtype=np.uint64) * np.uint64(4)), axis=2)
+
+
 def _signatures(idf: np.ndarray):
     def signed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -197,68 +204,59 @@ def _signatures(idf: np.ndarray):
                 # Consecutive texts of about BLOCK_WORDS shingles together, or a longer one.
                 held = ends[start] - sizes[start]
                 stop = max(start + 1, int(np.searchsorted(ends, held + BLOCK_WORDS, "right")))
-                hashes = np.concatenate(frame["hashes"].iloc[start:stop].tolist()).view(np.uint64)
+                hashes = _wide(np.concatenate(frame["hashes"].iloc[start:stop].tolist()))
                 counts = np.concatenate(frame["counts"].iloc[start:stop].tolist())
                 drawn = samples(np.repeat(np.arange(stop - start), sizes[start:stop]), hashes,
                                 counts * idf[_counter(hashes)], stop - start)
+                bands = np.zeros((stop - start, BANDS), np.uint64)
+                for i in range(BAND_SAMPLES):
+                    bands = _mixed(bands + drawn[:, i::BAND_SAMPLES] + np.arange(BANDS, dtype=np.uint64))
                 yield pd.DataFrame({"node": frame["node"].iloc[start:stop].to_numpy(),
-                                    "bands": list(drawn.view(np.int64))})
+                                    "bands": list(bands.view(np.int64)),
+                                    "sketch": list(_sketch(drawn).view(np.int64))})
                 start = stop
     return signed
 
 
-def difference(x: np.ndarray, u: np.ndarray, y: np.ndarray, v: np.ndarray) -> tuple[
-        float, np.ndarray, np.ndarray]:
-    """Weighted Jaccard similarity of two sets (shingles and weights), and the set of
-    their differences: shingles that weigh more in the first, and, under another
-    hash, those that weigh more in the second."""
-    both = np.concatenate([x, y])
-    order = np.argsort(both, kind="stable")
-    both, signed = both[order], np.concatenate([u, -v])[order]
-    first = np.flatnonzero(np.diff(both, prepend=~both[:1]) != 0)
-    apart = np.add.reduceat(signed, first) if len(first) else signed
-    total = float(u.sum() + v.sum())
-    distance = float(np.abs(apart).sum())
-    left = np.abs(apart) > 1e-6
-    hashes = np.where(apart > 0, both[first], ~both[first])[left]
-    return (total - distance) / (total + distance) if total else 1.0, hashes, np.abs(apart[left])
-
-
-def _compared(idf: np.ndarray):
-    """The similarity of each text to its hub and, in crowded buckets, bands of its differences."""
+def similarity(x: np.ndarray, u: np.ndarray, y: np.ndarray, v: np.ndarray) -> float:
+    """Weighted Jaccard similarity of two sets, each given by shingles and their weights."""
+    _, i, j = np.intersect1d(x, y, assume_unique=True, return_indices=True)
+    shared = float(np.minimum(u[i], v[j]).sum())
+    total = float(u.sum() + v.sum()) - shared
+    return shared / total if total else 1.0
+
+
+def _verified(spark: SparkSession, pairs: DataFrame, sets: DataFrame, idf: np.ndarray) -> DataFrame:
+    """The pairs (a, b) of nodes whose texts are similar enough."""
     def compared(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            similar, sizes, hashes, weights = [], [], [], []
-            for x, n, y, m, crowded in zip(*(frame[c] for c in (
-                    "hashes", "counts", "hub_hashes", "hub_counts", "crowded"))):
-                x, y = x.view(np.uint64), y.view(np.uint64)
-                similarity, own, weight = difference(x, n * idf[_counter(x)], y, m * idf[_counter(y)])
-                similar.append(similarity >= SIMILARITY)
-                sizes.append(len(own) if crowded else 0)
-                hashes.append(own[:sizes[-1]])
-                weights.append(weight[:sizes[-1]])
-            drawn = samples(np.repeat(np.arange(len(frame)), sizes), np.concatenate(hashes),
-                            np.concatenate(weights), len(frame), APART_BANDS, APART_SAMPLES)
-            bands = [row if size else row[:0] for row, size in zip(drawn.view(np.int64), sizes)]
-            yield pd.DataFrame({"node": frame["node"], "hub": frame["hub"], "similar": similar,
-                                "bands": bands})
-    return compared
+            similar = []
+            for x, n, y, m in zip(frame["hashes"], frame["counts"], frame["others"], frame["other_counts"]):
+                x, y = _wide(x), _wide(y)
+                similar.append(similarity(x, n * idf[_counter(x)], y, m * idf[_counter(y)]) >= SIMILARITY)
+            yield frame.loc[np.array(similar, bool), ["a", "b"]]
 
+    left = sets.select(F.col("node").alias("a"), "hashes", "counts")
+    right = sets.select(F.col("node").alias("b"), F.col("hashes").alias("others"),
+                        F.col("counts").alias("other_counts"))
+    return materialise(spark, pairs.join(left, "a").join(right, "b").mapInPandas(
+        compared, "a binary, b binary"), "similar-pairs")
 
-def _node(text: Column) -> Column:
-    """A digest that texts equal up to case and outer white space share."""
-    return F.md5(F.lower(F.btrim(F.coalesce(text, F.lit("")), F.lit(" \t\n\v\f\r"))))
 
+def _alike(a: Column, b: Column) -> Column:
+    """Whether two sketches agree in as many samples as similar texts do."""
+    def unequal(n: int) -> Column:
+        bits = F.get(a, F.lit(n)).bitwiseXOR(F.get(b, F.lit(n)))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
+        return F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
 
-def _members(spark: SparkSession, placed: DataFrame) -> DataFrame:
-    """The rows (node, bucket, linked) of buckets in which texts are still apart.
+    return reduce(add, map(unequal, range(SKETCH_LONGS))) <= MAX_UNEQUAL
 
-    Adds the bucket's size and ``reach``, the size of all buckets of the node.
-    """
-    shared = (placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.min("linked").alias("all"))
-              .where("size > 1 and not all").drop("all"))
-    reach = F.sum("size").over(Window.partitionBy("node"))
-    return materialise(spark, placed.join(shared, "bucket").withColumn("reach", reach), "members")
+
+def _node(text: Column) -> Column:
+    """A digest that texts equal up to case and outer white space share."""
+    return F.unhex(F.md5(F.lower(F.btrim(F.coalesce(text, F.lit("")), F.lit(" \t\n\v\f\r")))))
 
 
 def _components(spark: SparkSession, rows: DataFrame) -> DataFrame:
@@ -266,29 +264,49 @@ def _components(spark: SparkSession, rows: DataFrame) -> DataFrame:
     texts = rows.groupBy("node").agg(F.first("text").alias("text"))
     sets = materialise(spark, texts.mapInPandas(_sets, SETS), "shingles")
     idf = rarity(sets)
-    signed = sets.select("node", "hashes", "counts").mapInPandas(
-        _signatures(idf), "node string, bands array<long>")
-    members = _members(spark, signed.select(
-        "node", F.explode(F.array_distinct("bands")).alias("bucket"), F.lit(False).alias("linked")))
-
-    links = spark.createDataFrame([], "node string, hub string")
-    while not members.isEmpty():
-        # A text that shares many buckets is likely to be the one that others were made from.
-        hubs = members.groupBy("bucket").agg(
-            F.max_by(F.struct("node", "linked"), F.struct("reach", "node")).alias("hub"))
-        pairs = (members.join(hubs, "bucket")
-                 .where((F.col("node") != F.col("hub.node")) & ~(F.col("linked") & F.col("hub.linked")))
-                 .groupBy("node", F.col("hub.node").alias("hub")).agg((F.max("size") > 2).alias("crowded")))
-        own = sets.select("node", "hashes", "counts")
-        of_hub = sets.select(F.col("node").alias("hub"), F.col("hashes").alias("hub_hashes"),
-                             F.col("counts").alias("hub_counts"))
-        compared = materialise(spark, pairs.join(of_hub, "hub").join(own, "node").mapInPandas(
-            _compared(idf), "node string, hub string, similar boolean, bands array<long>"), "compared")
-        links = links.union(compared.where("similar").select("node", "hub"))
-        band = F.explode(F.array_distinct("bands")).alias("band")
-        members = _members(spark, compared.select("node", "hub", "similar", band).select(
-            "node", F.xxhash64("hub", "band").alias("bucket"), F.col("similar").alias("linked")))
-    return connected_components(spark, links)
+    signed = materialise(spark, sets.select("node", "hashes", "counts").mapInPandas(
+        _signatures(idf), "node binary, bands array<long>, sketch array<long>"), "signatures")
+    members = signed.select("node", "sketch", F.explode(F.array_distinct("bands")).alias("bucket"))
+    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    reach = F.sum("size").over(Window.partitionBy("node")).alias("reach")
+    members = materialise(spark, members.join(shared, "bucket").select("node", "sketch", "bucket", reach),
+                          "members")
+    sets = materialise(spark, sets.drop("classes").join(members.select("node").distinct(), "node", "left_semi"),
+                       "candidates")
+
+    links = spark.createDataFrame([], "a binary, b binary")
+    placed = members.withColumn("root", F.col("node"))
+    for turn in range(HUB_ROUNDS):
+        # In the first round the text with most others around it, then any other one.
+        order = F.struct(F.lit(0) if turn else -F.col("reach"), F.xxhash64("node", F.lit(turn)))
+        hub = F.min_by(F.struct("node", "root", "sketch"), order)
+        hubs = (placed.groupBy("bucket").agg(hub.alias("hub"), F.min("root").alias("low"),
+                                             F.max("root").alias("high"))
+                .where("low != high").select("bucket", "hub"))
+        pairs = placed.join(hubs, "bucket").where(
+            (F.col("root") != F.col("hub.root")) & _alike(F.col("sketch"), F.col("hub.sketch")))
+        found = _verified(spark, pairs.select(F.least("node", "hub.node").alias("a"),
+                                              F.greatest("node", "hub.node").alias("b")).distinct(),
+                          sets, idf)
+        if found.isEmpty():
+            break
+        links = links.union(found)
+        placed = _placed(spark, members, connected_components(spark, links))
+
+    mixed = (placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+             .where("low != high").select("bucket"))
+    apart = placed.join(mixed, "bucket")
+    rest = (apart.alias("x").join(apart.alias("y"), "bucket")
+            .where((F.col("x.node") < F.col("y.node")) & (F.col("x.root") != F.col("y.root"))
+                   & _alike(F.col("x.sketch"), F.col("y.sketch")))
+            .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
+    return connected_components(spark, links.union(_verified(spark, rest, sets, idf)))
+
+
+def _placed(spark: SparkSession, members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members of the buckets with the component that they are in so far."""
+    return materialise(spark, members.join(roots, "node", "left").withColumn(
+        "root", F.coalesce("root", "node")), "placed")
 
 
 def _grouped(spark: SparkSession, packed: DataFrame) -> DataFrame:
