@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from decimal import Decimal
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -104,3 +105,24 @@ def test_state_store_totals_skip_replayed_contributions(spark):
     cumulative = sorted((r.window_start.second, r.new_users, r.users_so_far)
                         for r in out.read_all(spark, "cumulative").collect())
     assert cumulative == [(0, 2, 2), (10, 1, 3), (20, 0, 3)]
+
+
+def test_totals_count_late_windows_and_skip_applied_batches(spark):
+    """Batch 3 of u1 is applied already; its batch 4 holds a late window."""
+    from tillpoint.streaming import user_state as us
+
+    def at(seconds):
+        return T0 + dt.timedelta(seconds=seconds)
+
+    totals = spark.createDataFrame([("u1", 2, Decimal("5.00"), 3)], us.TOTALS_SCHEMA)
+    new = spark.createDataFrame(
+        [(at(20), "u1", 1, Decimal("1.00"), 3), (at(0), "u1", 1, Decimal("2.50"), 4),
+         (at(30), "u1", 2, Decimal("4.00"), 4), (at(10), "u2", 1, Decimal("7.00"), 3),
+         (at(30), "u2", 1, Decimal("1.00"), 4)], f"{us.CONTRIBUTION_SCHEMA}, batch_id bigint")
+    applied = us.apply_contributions(new, totals)
+    assert sorted((r.user_id, r.window_start.second, r.num_purchases, float(r.revenue), r.first_seen)
+                  for r in applied.collect()) == [
+        ("u1", 0, 3, 7.5, False), ("u1", 30, 5, 11.5, False), ("u2", 10, 1, 7.0, True), ("u2", 30, 2, 8.0, False)]
+    assert sorted((r.user_id, r.n, float(r.rev), r.last_batch)
+                  for r in us.merge_contributions(totals, applied).collect()) == [
+        ("u1", 5, 11.5, 4), ("u2", 2, 8.0, 4)]

@@ -6,7 +6,7 @@ most ``ROWS_PER_BATCH`` rows, at least two), runs the streaming query until
 every staged file is processed, flushes the window still held at the end of
 input, and returns the results read back from the job's output folder.
 Jobs that must resume after a stop (the ``*_restart`` jobs, the ingests and
-the state-store user jobs) stage the rows up to the window after the one
+the user-state jobs) stage the rows up to the window after the one
 holding the median arrival, run (committing the median's window), stage the
 rest and run again on the same checkpoint and stored state.
 
@@ -125,8 +125,8 @@ def stream_batch_top_product(spark, data_dir):
     return _window_output(spark, data_dir, "top_product")
 
 
-def _state_store_run(spark, data_dir, name: str, restart: bool = True) -> FeedRun:
-    """Stage 1 (window contributions) and stage 2 (state-store totals), with
+def _user_state_run(spark, data_dir, name: str, restart: bool = True) -> FeedRun:
+    """Stage 1 (window contributions) and stage 2 (running totals), with
     stage 2 run after each part of stage 1 so both resume from checkpoints."""
     from tillpoint.streaming import user_state as us
 
@@ -148,11 +148,11 @@ def _state_store_run(spark, data_dir, name: str, restart: bool = True) -> FeedRu
 
 
 def purchase_stream_user_updates(spark, data_dir):
-    """Per window, the running totals of each user who bought in it, kept in
-    the state store (stopped at the median window and resumed)."""
+    """Per window, the running totals of each user who bought in it, kept
+    between micro-batches (stopped at the median window and resumed)."""
     from tillpoint.streaming import user_state as us
 
-    return _state_store_run(spark, data_dir, "user-updates").output("updates", us.UPDATES_OUT)
+    return _user_state_run(spark, data_dir, "user-updates").output("updates", us.UPDATES_OUT)
 
 
 def purchase_stream_user_history(spark, data_dir):
@@ -163,10 +163,10 @@ def purchase_stream_user_history(spark, data_dir):
 
 def purchase_stream_cumulative_users(spark, data_dir):
     """Per window with purchases: first-time users and distinct users so far,
-    with the seen users kept in the state store."""
+    with the seen users kept between micro-batches."""
     from tillpoint.streaming import user_state as us
 
-    return _state_store_run(spark, data_dir, "cumulative-users").output("cumulative", us.CUMULATIVE_OUT)
+    return _user_state_run(spark, data_dir, "cumulative-users").output("cumulative", us.CUMULATIVE_OUT)
 
 
 def approx_unique_users_per_hour(spark, data_dir):
