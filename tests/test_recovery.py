@@ -126,3 +126,22 @@ def test_totals_count_late_windows_and_skip_applied_batches(spark):
     assert sorted((r.user_id, r.n, float(r.rev), r.last_batch)
                   for r in us.merge_contributions(totals, applied).collect()) == [
         ("u1", 5, 11.5, 4), ("u2", 2, 8.0, 4)]
+
+
+def test_history_is_made_from_stored_changes(spark):
+    """Made-up purchases of two users; the window at 20 s holds a malformed line only.
+    Idle users appear in every later window, and only changes are stored."""
+    rows = [(1, 1, "u1,pen,2.50"), (2, 12, "u2,ink,10.00"), (3, 21, "no purchase"), (4, 35, "u1,pad,4.25")]
+    feed = spark.createDataFrame(
+        [(m, T0 + dt.timedelta(seconds=s), "till", None, line) for m, s, line in rows],
+        "msg_id long, received_at timestamp, sender string, sent_at timestamp, line string")
+    store = BatchStore(tempfile.mkdtemp(prefix="history-"))
+    sink = WindowedBatches(store, pj.user_state_handler(("updates", "windows")))
+    sink(pj.parse_stream(feed.where("msg_id < 3")), 0)
+    sink(pj.parse_stream(feed.where("msg_id >= 3")), 1)
+    sink.flush(spark)
+    assert sorted((r.window_start.second, r.user_id, r.num_purchases, float(r.revenue))
+                  for r in pj.user_history(spark, store).collect()) == [
+        (0, "u1", 1, 2.5), (10, "u1", 1, 2.5), (10, "u2", 1, 10.0), (20, "u1", 1, 2.5), (20, "u2", 1, 10.0),
+        (30, "u1", 2, 6.75), (30, "u2", 1, 10.0)]
+    assert store.read_all(spark, "updates").count() == 3
