@@ -125,3 +125,22 @@ def test_online_model_kept_in_given_folder(spark, tmp_path):
     final = {r.pos: r.weight for r in streams.online_regression_restart(spark, data_dir("sf0.01"), model_dir).collect()}
     stored = BatchStore(model_dir).read_version(spark, "model").first()["weights"]
     assert [final[i] for i in range(100)] == list(stored)
+
+
+def test_several_files_share_a_micro_batch(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from tillpoint.sources.tables import purchase_feed
+
+    monkeypatch.setattr(streams, "ROWS_PER_FILE", 200)
+    feed = purchase_feed(spark, data_dir("sf0.001"))
+    seen = []
+
+    def note(batch, batch_id):
+        seen.append(batch.select("received_at", F.input_file_name().alias("file"))
+                    .agg(F.count_distinct("file"), F.count(F.lit(1)), F.min("received_at"), F.max("received_at"))
+                    .first())
+
+    streams.FeedRun(spark, feed, "shared-batches").run(lambda stream: (stream.writeStream.foreachBatch(note), None))
+    assert len(seen) == 2 and all(files > 1 for files, *_ in seen)
+    assert sum(rows for _, rows, *_ in seen) == feed.count() and seen[0][3] <= seen[1][2]
