@@ -95,6 +95,31 @@ def test_scan_matches_sequential_steps_across_chunks(spark):
         assert np.allclose(got[b], w, rtol=1e-10, atol=1e-12)
 
 
+def test_no_task_holds_the_statistics_of_many_windows(spark):
+    """Every window of a busy half hour has points: chunks and frames stay small."""
+    import pandas as pd
+    from pyspark.sql import functions as F
+
+    from tillpoint.operators import regression as reg
+
+    r = np.random.default_rng(5)
+    frame = pd.DataFrame({"_key": np.repeat(np.arange(180) * 10_000_000, 2), "label": r.normal(size=360),
+                          "features": list(r.normal(size=(360, 3)))})
+    parts = list(reg._partial_stats([frame]))
+    assert max(map(len, parts)) <= 60
+    assert [k for part in parts for k in part["_key"]] == sorted(set(frame["_key"]))
+    assert (frame.groupby(frame["_key"] // reg.CHUNK_MICROS)["_key"].nunique() <= 60).all()
+    points = spark.createDataFrame([(k, y, x.tolist()) for k, y, x in frame.itertuples(index=False)],
+                                   "k long, label double, features array<double>")
+    steps = reg.online_window_weights(points.select(F.timestamp_micros("k").alias("window_start"), "label", "features"),
+                                      dim=3, step=0.1).orderBy("window_start").collect()
+    w = np.zeros(3)
+    for row, (_, batch) in zip(steps, frame.groupby("_key"), strict=True):
+        X = np.stack(batch["features"].to_list())
+        w = w - 0.1 * ((X @ w - batch["label"].to_numpy()) @ X) / len(X)
+        assert np.allclose(row.w_after, w, rtol=1e-10, atol=1e-12)
+
+
 def _u(key: str) -> float:
     return (int(hashlib.md5(key.encode()).hexdigest()[:8], 16) + 0.5) / 2 ** 32
 

@@ -108,6 +108,8 @@ def gradient_step(points_df: DataFrame, weights=None, step: float = STEP_SIZE,
 # -- sufficient statistics -----------------------------------------------------
 
 STATS_SCHEMA = "_key bigint, n bigint, g array<double>, h array<double>"
+# Keys whose statistics leave a task at once; each has a d x d matrix.
+STATS_ROWS = 32
 
 
 def _partial_stats(batches):
@@ -116,14 +118,16 @@ def _partial_stats(batches):
             continue
         X = np.vstack(pdf["features"].to_numpy()).astype(float)
         y = pdf["label"].to_numpy(dtype=float)
-        keys, ns, gs, hs = [], [], [], []
-        for key, idx in pdf.groupby("_key").indices.items():
-            xk = X[idx]
-            keys.append(int(key))
-            ns.append(len(idx))
-            gs.append((xk.T @ xk).ravel())
-            hs.append(xk.T @ y[idx])
-        yield pd.DataFrame({"_key": keys, "n": ns, "g": gs, "h": hs})
+        found = list(pdf.groupby("_key").indices.items())
+        for start in range(0, len(found), STATS_ROWS):
+            keys, ns, gs, hs = [], [], [], []
+            for key, idx in found[start:start + STATS_ROWS]:
+                xk = X[idx]
+                keys.append(int(key))
+                ns.append(len(idx))
+                gs.append((xk.T @ xk).ravel())
+                hs.append(xk.T @ y[idx])
+            yield pd.DataFrame({"_key": keys, "n": ns, "g": gs, "h": hs})
 
 
 def sufficient_stats(points_df: DataFrame, key: Column, gather: bool = False) -> DataFrame:
@@ -276,17 +280,18 @@ def window_key(ts: Column) -> Column:
     return F.unix_micros(ts)
 
 
-HOUR_MICROS = 3_600_000_000
-DAY_MICROS = 24 * HOUR_MICROS
+# A task holds the d x d statistics of one chunk's windows, 60 at most, or the maps of one group's chunks.
+CHUNK_MICROS = 600_000_000
+GROUP_MICROS = 72 * CHUNK_MICROS
 
 
 def online_window_weights(points_df: DataFrame, window_col: str = "window_start",
                           dim: int = FEATURES, step: float = STEP_SIZE, initial=None) -> DataFrame:
     """One step per arrival window: window_start, n_points, w_before, w_after.
-    Chunks are arrival hours, groups arrival days."""
+    Chunks are ten minutes of arrival time, groups half days."""
     stats = sufficient_stats(points_df, window_key(F.col(window_col)), gather=True)
     key = F.col("_key")
-    out = online_weights(stats, F.floor(key / HOUR_MICROS), F.floor(key / DAY_MICROS),
+    out = online_weights(stats, F.floor(key / CHUNK_MICROS), F.floor(key / GROUP_MICROS),
                          dim, step, initial)
     return out.select(F.timestamp_micros("_key").alias(window_col), F.col("n").alias("n_points"),
                       "w_before", "w_after")
