@@ -51,3 +51,18 @@ def test_made_up_texts_of_frequent_and_rare_terms(spark, monkeypatch):
                                  "id string, indexed boolean, terms array<string>")
     assert_same(similar_texts.most_similar(rows, 4), list(_exact(texts, 4)), digits=7)
     assert similar_texts.most_similar(rows.where("not indexed")).count() == 0
+
+
+def test_pairs_of_texts_are_not_stored(spark, tmp_path):
+    """Each of 600 texts shares a word with a tenth of 600 others, which makes 36,000 pairs for each word."""
+    stored = spark.sparkContext.getCheckpointDir()
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
+    try:
+        r = random.Random(7)
+        rows = [(f"x{i}", flag, [f"t{j}-{r.randint(0, 9)}" for j in range(8)])
+                for i in range(600) for flag in (True, False)]
+        frame = spark.createDataFrame(rows, "id string, indexed boolean, terms array<string>")
+        assert similar_texts.most_similar(frame, 3).count() == 1800
+        assert sum(p.stat().st_size for p in tmp_path.rglob("*") if p.is_file()) < 1_000_000
+    finally:
+        spark.sparkContext.setCheckpointDir(stored.rsplit("/", 1)[0])
