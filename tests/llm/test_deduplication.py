@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import numpy as np
+from pyspark.sql import functions as F
+
 from tests.llm.conftest import ODD_ROWS, prose
 from tillpoint.llm import exact_dedup, near_dedup, passages
 
@@ -107,3 +110,46 @@ def test_a_family_of_copies_groups_as_by_comparing_all_pairs(spark, table):
     found = near_dedup.near_duplicate_groups(spark, table(rows)).collect()
     assert len(set(group.values())) < 60
     assert {r.doc_id: r.group_id for r in found} == group
+
+
+def test_texts_that_only_share_a_source_are_not_paired(spark, table, monkeypatch):
+    """120 made-up edits of one text, each too far from it and from all others: what
+    is left to compare must not grow with the pairs of them."""
+    base = prose(40, 300).split()
+    rows = []
+    for i in range(120):
+        words = list(base)
+        for place in range(i % 20, 300, 36):
+            words[place] = f"own{i}x{place}"
+        rows.append((i, " ".join(words)))
+    # Two edits of one of them are not similar to its source either, but to each other.
+    rows += [(500, rows[7][1] + " last"), (501, rows[7][1] + " final words")]
+    compared = []
+    find = near_dedup._unlinked_pairs
+    monkeypatch.setattr(near_dedup, "_alike", lambda a, b: F.lit(True))
+    monkeypatch.setattr(near_dedup, "_unlinked_pairs", lambda *args: compared.append(find(*args)) or compared[-1])
+    found = {r.doc_id: r.group_id for r in near_dedup.near_duplicate_groups(spark, table(rows)).collect()}
+    assert found == {**{i: i for i in range(120)}, 500: 7, 501: 7}
+    assert compared[0].count() < 120
+
+
+def test_unlinked_pairs_hold_all_similar_ones(spark):
+    """Made-up sets with shared and own shingles, at similarities around the limit."""
+    random = np.random.default_rng(3)
+    source = random.integers(-2**31, 2**31, 90)
+    sets = []
+    for i in range(60):
+        kept = source[random.random(90) < 0.97]
+        own = random.integers(-2**31, -2**31 + 40, random.integers(0, 12))
+        hashes = np.unique(np.concatenate([kept, own])).astype(np.int32)
+        sets.append((hashes, random.integers(1, 3, len(hashes)) if i % 5 == 0 else np.ones(len(hashes), int)))
+    idf = random.uniform(0.5, 1, 1 << near_dedup.COUNTER_BITS).astype(np.float32)
+    rows = [(bytes([i]), bytes([i]), [0] * near_dedup.SKETCH_LONGS, h.tolist(), n.tolist())
+            for i, (h, n) in enumerate(sets)]
+    apart = spark.createDataFrame(rows, "node binary, root binary, sketch array<long>, hashes array<int>, "
+                                        "counts array<smallint>")
+    found = {(r.a[0], r.b[0]) for r in near_dedup._unlinked_pairs(apart, idf).collect()}
+    weights = [n * idf[near_dedup._counter(near_dedup._wide(h))] for h, n in sets]
+    similar = {(i, j) for i in range(60) for j in range(i + 1, 60) if near_dedup.similarity(
+        sets[i][0], weights[i], sets[j][0], weights[j]) >= near_dedup.SIMILARITY}
+    assert 100 < len(similar) < 1700 and similar <= found
